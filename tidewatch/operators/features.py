@@ -9,6 +9,8 @@ hot group across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,10 @@ SSH_INPUTS = [
 SSH_WINDOW_SECONDS = 600
 
 
+def _extra(extra: dict[str, Column] | None) -> list[Column]:
+    return [col.alias(name) for name, col in (extra or {}).items()]
+
+
 def firewall_inputs(df: DataFrame, keys: list[str]) -> DataFrame:
     """The nine firewall model inputs, all doubles: five raw fields and four smoothed ratios."""
     d = {c: F.col(c).cast("double") for c in
@@ -68,9 +74,13 @@ def _web_ratios(n: Column, uniq: Column, total: Column, errors: Column, s404: Co
     ]
 
 
-def web_window_features(events: DataFrame) -> DataFrame:
-    """Thirteen model inputs plus status_200 and get_rate per (host, UTC hour)."""
+def web_window_features(events: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Thirteen model inputs plus status_200 and get_rate per (host, UTC hour).
+
+    ``extra`` aggregates (name -> column) are computed in the same aggregation and kept.
+    """
     agg = events.groupBy("host", "hour").agg(
+        *_extra(extra),
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("url").alias("uniq"),
         F.sum("bytes").alias("total"),
@@ -90,6 +100,7 @@ def web_window_features(events: DataFrame) -> DataFrame:
                      c("maxb"), c("large"), c("s200")),
         c("s200").cast("bigint").alias("status_200"),
         (c("gets").cast("double") / c("n")).alias("get_rate"),
+        *[c(name) for name in (extra or {})],
     )
 
 
@@ -172,10 +183,14 @@ _FAILED = ["failed_login", "failed_login_invalid"]
 _INVALID = ["invalid_user", "failed_login_invalid"]
 
 
-def ssh_window_features(events: DataFrame) -> DataFrame:
-    """Fifteen model inputs with first and last seen per (source_ip, 10-minute window)."""
+def ssh_window_features(events: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Fifteen model inputs with first and last seen per (source_ip, 10-minute window).
+
+    ``extra`` aggregates (name -> column) are computed in the same aggregation and kept.
+    """
     e = F.col("event_type")
     agg = with_ssh_window(events).groupBy("source_ip", "window_start").agg(
+        *_extra(extra),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
         F.count_if(e.isin(_CONN)).alias("conn"),
@@ -194,6 +209,7 @@ def ssh_window_features(events: DataFrame) -> DataFrame:
         "source_ip", "window_start", "first_seen", "last_seen",
         *_ssh_ratios(c("conn"), c("failed"), c("authf"), c("invalid"), c("accepted"), c("cmds"),
                      c("susp"), c("users"), c("pwds"), c("ports"), c("first_seen"), c("last_seen")),
+        *[c(name) for name in (extra or {})],
     )
 
 

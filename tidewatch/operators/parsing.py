@@ -22,7 +22,7 @@ WEB_LINE = r'^(\S+) - - \[([^\]]+)\] "(\S+) (\S+) \S+" (\d{3}) (\S+)'
 WEB_TIME_FORMAT = "d/MMM/yyyy:HH:mm:ss Z"
 
 
-def web_events(lines: DataFrame) -> DataFrame:
+def web_events(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Access-log lines to requests; lines that do not fit the shape are dropped.
 
     Bytes '-' is 0; a non-integer bytes token or an impossible date drops the
@@ -30,7 +30,7 @@ def web_events(lines: DataFrame) -> DataFrame:
     """
     text = strip(F.col("value"))
     parsed = lines.select(
-        "file_path", "line_no",
+        "file_path", "line_no", *carry,
         text.rlike(WEB_LINE).alias("_ok"),
         F.regexp_extract(text, WEB_LINE, 1).alias("host"),
         F.try_to_timestamp(F.regexp_extract(text, WEB_LINE, 2), F.lit(WEB_TIME_FORMAT)).alias("time"),
@@ -44,14 +44,14 @@ def web_events(lines: DataFrame) -> DataFrame:
         .when(F.col("_bytes").rlike(r"^\d+$"), F.col("_bytes").try_cast("bigint"))
     )
     out = parsed.select(
-        "_ok", "file_path", "line_no", "host", "time", "method", "url",
+        "_ok", "file_path", "line_no", *carry, "host", "time", "method", "url",
         F.col("_status").try_cast("int").alias("status"),
         bytes_.alias("bytes"),
     )
     out = out.filter(F.col("_ok") & F.col("time").isNotNull() & F.col("bytes").isNotNull())
     return out.select(
         "file_path", "line_no", "host", "time", "method", "url", "status", "bytes",
-        epoch_floor(F.col("time"), 3600).alias("hour"),
+        epoch_floor(F.col("time"), 3600).alias("hour"), *carry,
     )
 
 
@@ -70,7 +70,7 @@ AUTH_EVENT_COLUMNS = ["file_path", "line_no", "timestamp", "source_ip", "source_
                       "event_type", "username", "raw_line", "log_type"]
 
 
-def ssh_auth_events(lines: DataFrame, year: int = 2026) -> DataFrame:
+def ssh_auth_events(lines: DataFrame, year: int = 2026, carry: tuple[str, ...] = ()) -> DataFrame:
     """Syslog auth lines to seven authentication event types; other lines drop.
 
     The first message test that matches wins. Times are wall clock read as UTC
@@ -78,7 +78,7 @@ def ssh_auth_events(lines: DataFrame, year: int = 2026) -> DataFrame:
     """
     text = strip(F.col("value"))
     head = lines.select(
-        "file_path", "line_no", F.col("value").alias("raw_line"),
+        "file_path", "line_no", *carry, F.col("value").alias("raw_line"),
         text.rlike(AUTH_HEADER).alias("_ok"),
         wall_clock_utc(
             F.concat_ws(" ", F.lit(str(year)), F.regexp_extract(text, AUTH_HEADER, 1),
@@ -124,7 +124,7 @@ def ssh_auth_events(lines: DataFrame, year: int = 2026) -> DataFrame:
         "file_path", "line_no", "timestamp",
         source_ip.alias("source_ip"), source_port.alias("source_port"), "sensor_ip",
         event_type.alias("event_type"), username.alias("username"), "raw_line",
-        F.lit("auth").alias("log_type"),
+        F.lit("auth").alias("log_type"), *carry,
     ).filter(F.col("event_type").isNotNull())
 
 
