@@ -116,14 +116,21 @@ def confusion(df: DataFrame, actual_anomalous: Column, predicted_anomalous: Colu
     row = df.agg(
         F.count_if(~a & ~p).alias("nn"), F.count_if(~a & p).alias("na"),
         F.count_if(a & ~p).alias("an"), F.count_if(a & p).alias("aa"))
+    def cell(actual: str, predicted: str, col: str) -> Column:
+        return F.struct(F.lit(actual).alias("actual"), F.lit(predicted).alias("predicted"),
+                        F.col(col).alias("records"))
+
     return row.select(F.explode(F.array(
-        F.struct(F.lit("normal").alias("actual"), F.lit("normal").alias("predicted"), F.col("nn").alias("records")),
-        F.struct(F.lit("normal"), F.lit("anomalous"), F.col("na")),
-        F.struct(F.lit("anomalous"), F.lit("normal"), F.col("an")),
-        F.struct(F.lit("anomalous"), F.lit("anomalous"), F.col("aa")),
+        cell("normal", "normal", "nn"), cell("normal", "anomalous", "na"),
+        cell("anomalous", "normal", "an"), cell("anomalous", "anomalous", "aa"),
     )).alias("c")).select("c.actual", "c.predicted", F.col("c.records").cast("bigint").alias("records"))
 
 
+def _report_row(label: str, p: Column, r: Column, f1: Column, support: Column) -> Column:
+    return F.struct(F.lit(label).alias("label"), p.alias("precision"), r.alias("recall"), f1.alias("f1"),
+                    support.alias("support"))
+
+
 def classification_report(cm: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, plus accuracy, macro and weighted means."""
     w = cm.agg(*[F.sum(F.when((F.col("actual") == a) & (F.col("predicted") == p), F.col("records")))
@@ -144,12 +151,11 @@ def classification_report(cm: DataFrame) -> DataFrame:
     rows = [
         F.struct(F.lit("normal").alias("label"), pn.alias("precision"), rn.alias("recall"), fn.alias("f1"),
                  sn.alias("support")),
-        F.struct(F.lit("anomalous"), pa, ra, fa, sa),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"),
-                 div(nn + aa, total), total),
-        F.struct(F.lit("macro avg"), (pn + pa) / 2, (rn + ra) / 2, (fn + fa) / 2, total),
-        F.struct(F.lit("weighted avg"), div(pn * sn + pa * sa, total), div(rn * sn + ra * sa, total),
-                 div(fn * sn + fa * sa, total), total),
+        _report_row("anomalous", pa, ra, fa, sa),
+        _report_row("accuracy", F.lit(None).cast("double"), F.lit(None).cast("double"), div(nn + aa, total), total),
+        _report_row("macro avg", (pn + pa) / 2, (rn + ra) / 2, (fn + fa) / 2, total),
+        _report_row("weighted avg", div(pn * sn + pa * sa, total), div(rn * sn + ra * sa, total),
+                    div(fn * sn + fa * sa, total), total),
     ]
     return w.select(F.explode(F.array(*rows)).alias("r")).select(
         "r.label", "r.precision", "r.recall", "r.f1", F.col("r.support").cast("bigint").alias("support"))

@@ -24,11 +24,13 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,10 @@ from tidewatch.operators.stats import StandardScaler, exact_quantile, key_hash
 
 EULER_GAMMA = 0.5772156649
 
+# Tree growing and walking run in Python workers; ship this module's functions
+# with the tasks so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NODE_SCHEMA = T.StructType([
     T.StructField("tree_id", T.IntegerType(), False),
     T.StructField("node_id", T.IntegerType(), False),
