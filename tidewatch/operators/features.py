@@ -53,7 +53,7 @@ def firewall_inputs(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _web_ratios(n: Column, uniq: Column, total: Column, errors: Column, s404: Column, s500: Column,
+def web_ratio_columns(n: Column, uniq: Column, total: Column, errors: Column, s404: Column, s500: Column,
                 posts: Column, maxb: Column, large: Column, s200: Column) -> list[Column]:
     nd = n.cast("double")
     floor1 = F.greatest(nd, F.lit(1.0))
@@ -96,7 +96,7 @@ def web_window_features(events: DataFrame, extra: dict[str, Column] | None = Non
     c = F.col
     return agg.select(
         "host", "hour",
-        *_web_ratios(c("n"), c("uniq"), c("total"), c("errors"), c("s404"), c("s500"), c("posts"),
+        *web_ratio_columns(c("n"), c("uniq"), c("total"), c("errors"), c("s404"), c("s500"), c("posts"),
                      c("maxb"), c("large"), c("s200")),
         c("s200").cast("bigint").alias("status_200"),
         (c("gets").cast("double") / c("n")).alias("get_rate"),
@@ -140,7 +140,7 @@ def web_running_features(events: DataFrame, chunk_lines: int = 8192) -> DataFram
     c = F.col
     return run.select(
         "file_path", "line_no", "host", "hour", c("_n").cast("int").alias("window_events"),
-        *_web_ratios(c("_n"), c("_uniq"), c("_total"), c("_err"), c("_404"), c("_500"), c("_post"),
+        *web_ratio_columns(c("_n"), c("_uniq"), c("_total"), c("_err"), c("_404"), c("_500"), c("_post"),
                      c("_max"), c("_large"), c("_200")),
     )
 
@@ -151,7 +151,7 @@ def with_ssh_window(events: DataFrame) -> DataFrame:
                  .withColumn("window_start", epoch_floor(F.col("timestamp"), SSH_WINDOW_SECONDS))
 
 
-def _ssh_ratios(conn: Column, failed: Column, authf: Column, invalid: Column, accepted: Column,
+def ssh_ratio_columns(conn: Column, failed: Column, authf: Column, invalid: Column, accepted: Column,
                 cmds: Column, susp: Column, users: Column, pwds: Column, ports: Column,
                 first: Column, last: Column) -> list[Column]:
 
@@ -207,7 +207,7 @@ def ssh_window_features(events: DataFrame, extra: dict[str, Column] | None = Non
     c = F.col
     return agg.select(
         "source_ip", "window_start", "first_seen", "last_seen",
-        *_ssh_ratios(c("conn"), c("failed"), c("authf"), c("invalid"), c("accepted"), c("cmds"),
+        *ssh_ratio_columns(c("conn"), c("failed"), c("authf"), c("invalid"), c("accepted"), c("cmds"),
                      c("susp"), c("users"), c("pwds"), c("ports"), c("first_seen"), c("last_seen")),
         *[c(name) for name in (extra or {})],
     )
@@ -262,6 +262,6 @@ def ssh_running_features(events: DataFrame, chunk_lines: int = 8192) -> DataFram
     c = F.col
     return run.select(
         "file_path", "line_no", "source_ip", "window_start", c("_n").cast("int").alias("window_events"),
-        *_ssh_ratios(c("_conn"), c("_failed"), c("_authf"), c("_invalid"), c("_acc"), c("_cmds"),
+        *ssh_ratio_columns(c("_conn"), c("_failed"), c("_authf"), c("_invalid"), c("_acc"), c("_cmds"),
                      c("_susp"), c("_users"), c("_pwds"), c("_ports"), c("_first"), c("_last")),
     )
