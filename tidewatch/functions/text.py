@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that count as surrounding whitespace when a line is stripped
-# (ASCII whitespace, the separator controls and the Unicode spaces).
-_WS = r"[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# Characters that count as surrounding whitespace when a line is stripped:
+# every code point that str.isspace() accepts (tab to CR, the separator
+# controls 0x1c-0x1f, space, NEL, no-break space and the Unicode spaces).
+WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}"
 
 
 def strip(col: Column) -> Column:
     """Remove leading and trailing whitespace (tabs and a trailing CR included)."""
-    return F.regexp_replace(col, rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def extract(col: Column, pattern: str, group: int) -> Column:

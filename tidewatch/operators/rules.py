@@ -39,6 +39,21 @@ SOURCE_BY_SERVICE = {"sshd": "ssh"}
 FieldAccessor = Callable[[str], "Column | None"]
 
 
+@dataclass
+class FieldRef:
+    """A field's text, lower-cased text and numeric reading."""
+    text: Column
+    lower: Column
+    number: Column
+
+    @staticmethod
+    def of(text: Column) -> "FieldRef":
+        return FieldRef(text, F.lower(text), actual_number(text))
+
+
+RefAccessor = Callable[[str], "FieldRef | None"]
+
+
 @dataclass
 class Rule:
     file_name: str
@@ -133,26 +148,26 @@ def actual_number(text: Column) -> Column:
             .when(t.rlike(FINITE_NUMBER), t.try_cast("double")))
 
 
-def _equals(actual: Column, expected: Any) -> Column:
+def _equals(actual: FieldRef, expected: Any) -> Column:
     num = _expected_number(expected)
-    text_eq = F.lower(actual) == F.lit(_text(expected))
+    text_eq = actual.lower == F.lit(_text(expected))
     if num is None:
         return text_eq
-    a = actual_number(actual)
+    a = actual.number
     return F.when(a.isNotNull(), a == F.lit(num)).otherwise(text_eq)
 
 
-def _compare(actual: Column, expected: Any, op: str) -> Column:
+def _compare(actual: FieldRef, expected: Any, op: str) -> Column:
     num = _expected_number(expected)
     if num is None:
         return F.lit(False)
-    a = actual_number(actual)
+    a = actual.number
     e = F.lit(num)
     result = {"gt": a > e, "gte": a >= e, "lt": a < e, "lte": a <= e}[op]
     return F.coalesce(result, F.lit(False))
 
 
-def _entry(actual: Column | None, modifier: str, expected: Any) -> Column:
+def _entry(actual: FieldRef | None, modifier: str, expected: Any) -> Column:
     if actual is None:
         return F.lit(False)
     values = expected if isinstance(expected, list) else [expected]
@@ -164,26 +179,67 @@ def _entry(actual: Column | None, modifier: str, expected: Any) -> Column:
         cond = F.lit(False)
         for v in values:
             if modifier == "contains":
-                one = F.lower(actual).contains(F.lit(_text(v)))
+                one = actual.lower.contains(F.lit(_text(v)))
             elif modifier in {"gt", "gte", "lt", "lte"}:
                 one = _compare(actual, v, modifier)
             else:
                 one = _equals(actual, v)
             cond = cond | one
-    return actual.isNotNull() & F.coalesce(cond, F.lit(False))
+    return actual.text.isNotNull() & F.coalesce(cond, F.lit(False))
+
 
+def _split_key(key: Any) -> tuple[str, str]:
+    key = str(key)
+    return tuple(key.split("|", 1)) if "|" in key else (key, "equals")
 
-def selection_predicate(selection: dict, field_of: FieldAccessor) -> Column:
+
+def selection_predicate(selection: dict, field_of: "FieldAccessor | RefAccessor") -> Column:
     """One boolean Column: does a row satisfy every entry of the selection?"""
     cond = F.lit(True)
     for key, expected in selection.items():
-        key = str(key)
-        name, modifier = key.split("|", 1) if "|" in key else (key, "equals")
-        cond = cond & _entry(field_of(name), modifier, expected)
+        name, modifier = _split_key(key)
+        ref = field_of(name)
+        if isinstance(ref, Column):
+            ref = FieldRef.of(ref)
+        cond = cond & _entry(ref, modifier, expected)
     return cond
 
 
-def rule_predicate(rule: Rule, field_of: FieldAccessor, model: Column | None) -> Column:
+def referenced_fields(rules: list[Rule]) -> list[str]:
+    """Every field name any selection of the rules tests, in first-seen order."""
+    names: list[str] = []
+    for rule in rules:
+        for sel in rule.selections.values():
+            if isinstance(sel, dict):
+                for key in sel:
+                    name = _split_key(key)[0]
+                    if name not in names:
+                        names.append(name)
+    return names
+
+
+def with_rule_fields(df: DataFrame, rules: list[Rule], field_of: FieldAccessor) -> tuple[DataFrame, RefAccessor]:
+    """Read each field the rules test once, into staged columns, and return an accessor for them.
+
+    Every rule then compares against these columns instead of re-reading and
+    re-parsing the field per entry, which keeps a large pack one compact,
+    code-generated projection.
+    """
+    names = [n for n in referenced_fields(rules) if field_of(n) is not None]
+    staged = df.select("*", *[field_of(n).alias(f"_rf{i}") for i, n in enumerate(names)])
+    staged = staged.select("*", *[c for i in range(len(names)) for c in (
+        F.lower(F.col(f"_rf{i}")).alias(f"_rl{i}"), actual_number(F.col(f"_rf{i}")).alias(f"_rn{i}"))])
+    index = {n: i for i, n in enumerate(names)}
+
+    def ref(name: str) -> FieldRef | None:
+        i = index.get(name)
+        if i is None:
+            return None
+        return FieldRef(F.col(f"_rf{i}"), F.col(f"_rl{i}"), F.col(f"_rn{i}"))
+    return staged, ref
+
+
+def rule_predicate(rule: Rule, field_of: "FieldAccessor | RefAccessor", model: Column | None) -> Column:
     """Does the rule fire: routed to the row's model and its condition's selection holds."""
     sel = rule.active_selection
     if sel is None:
@@ -219,7 +275,7 @@ def _hit_struct(rule: Rule) -> Column:
                     F.array(*[F.lit(t) for t in rule.tags]).cast("array<string>").alias("tags"))
 
 
-def hits_array(rules: list[Rule], field_of: FieldAccessor, model: Column | None) -> Column:
+def hits_array(rules: list[Rule], field_of: "FieldAccessor | RefAccessor", model: Column | None) -> Column:
     """Array of hit structs in rule order (empty when nothing fires)."""
     if not rules:
         return F.array().cast("array<struct<rule_id:string,rule_title:string,rule_level:string,"
@@ -231,10 +287,19 @@ def hits_array(rules: list[Rule], field_of: FieldAccessor, model: Column | None)
 def rule_hits(df: DataFrame, rules: list[Rule], field_of: FieldAccessor, model: Column | None,
               keys: list[str]) -> DataFrame:
     """One row per (row, firing rule): keys plus rule id, title, level and order."""
-    exploded = df.select(*keys, F.explode(hits_array(rules, field_of, model)).alias("h"))
+    staged, refs = with_rule_fields(df, rules, field_of)
+    exploded = staged.select(*keys, F.explode(hits_array(rules, refs, model)).alias("h"))
     return exploded.select(*keys, "h.rule_id", "h.rule_title", "h.rule_level", "h.rule_order")
 
 
+def enrich_with_rules(df: DataFrame, rules: list[Rule], field_of: FieldAccessor, model: Column | None,
+                      keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the seven sigma columns from the rule pack."""
+    staged, refs = with_rule_fields(df, rules, field_of)
+    hits = staged.select(*keep, hits_array(rules, refs, model).alias("_hits"))
+    return hits.select(*keep, *enrichment_columns(F.col("_hits")))
+
+
 def enrichment_columns(hits: Column) -> list[Column]:
     """The seven sigma columns from an array of hit structs."""
     has = F.size(hits) > 0
@@ -255,6 +320,7 @@ def enrichment_columns(hits: Column) -> list[Column]:
 
 def selection_hits(df: DataFrame, rules: list[Rule], field_of: FieldAccessor, keys: list[str]) -> DataFrame:
     """One row per (rule file, selection, row) that holds; routing and condition are ignored."""
+    df, field_of = with_rule_fields(df, rules, field_of)
     entries = []
     for rule in rules:
         for sel_name, sel in rule.selections.items():

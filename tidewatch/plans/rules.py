@@ -53,8 +53,7 @@ def rule_pack_hits(spark: SparkSession, root: str) -> DataFrame:
 def rule_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Every score record with the seven sigma columns derived from the rule pack."""
     records, rules = _records_and_rules(spark, root)
-    hits = R.hits_array(rules, record_fields, F.col("model"))
-    return records.select(*KEYS, *R.enrichment_columns(hits))
+    return R.enrich_with_rules(records, rules, record_fields, F.col("model"), KEYS)
 
 
 def _shipped(rule_id: str) -> R.Rule:

@@ -58,11 +58,12 @@ def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_path, line_no): re-delivered copies count once.
 
-    Copies are identical rows, so which one survives does not matter. The
-    aggregate is partial (map-side) and the key is unique per line, so the
-    shuffle has no hot key.
+    A re-delivered copy repeats the whole row (same file, line number, text
+    and modification time), so a plain ``distinct`` removes exactly the
+    copies. It plans as a hash aggregation with a map-side pass, and the key
+    is unique per line, so the shuffle has no hot key.
     """
-    return lines.dropDuplicates(["file_path", "line_no"])
+    return lines.distinct()
 
 
 def read_distinct_lines(spark: SparkSession, root: str, name: str) -> DataFrame:

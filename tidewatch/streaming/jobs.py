@@ -34,13 +34,16 @@ KEYS = ["file_path", "line_no"]
 
 # ----------------------------------------------------------------- sources
 def line_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, recursive: bool = True) -> DataFrame:
     """A line table read as a stream of the Parquet files delivered into ``folder``.
 
     ``file_glob`` restricts the files taken (for a folder holding several
-    tables); ``max_files_per_trigger`` caps the files per micro-batch.
+    tables); ``max_files_per_trigger`` caps the files per micro-batch; with
+    ``recursive`` files in delivery sub-folders are taken too.
     """
     reader = spark.readStream.schema(LINE_SCHEMA)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -176,13 +179,13 @@ def _record_map(df: DataFrame, names: dict[str, str]) -> F.Column:
 
 def enrich(scored: DataFrame, fields: dict[str, str], rules: list[R.Rule]) -> DataFrame:
     """Score record plus the rule pack's seven sigma columns."""
-    staged = scored.withColumn("_fields", _record_map(scored, fields))
-    hits = R.hits_array(rules, R.map_fields("_fields"), F.col("model"))
-    return staged.select(
+    staged = scored.select(
         "model", F.col("file_path").alias("source_file"), F.col("line_no").alias("source_line"),
         (F.col("window_events") if "window_events" in scored.columns else F.lit(None)).cast("int")
         .alias("window_events"),
-        "anomaly_score", "risk_score", "is_anomaly", *R.enrichment_columns(hits))
+        "anomaly_score", "risk_score", "is_anomaly", _record_map(scored, fields).alias("_fields"))
+    keep = ["model", "source_file", "source_line", "window_events", "anomaly_score", "risk_score", "is_anomaly"]
+    return R.enrich_with_rules(staged, rules, R.map_fields("_fields"), F.col("model"), keep)
 
 
 _COMMON = {"model": "model", "anomaly_score": "anomaly_score", "risk_score": "risk_score",
