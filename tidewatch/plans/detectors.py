@@ -94,8 +94,8 @@ def web_detector(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
-    w = Window.orderBy(F.desc("anomaly_score"), F.asc("host"), F.asc("hour"))
-    return scored.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    order = [F.desc("anomaly_score"), F.asc("host"), F.asc("hour")]
+    return E.global_row_number(scored, order, "rank")
 
 
 def ranked_anomalies(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -365,6 +366,8 @@ def dashboard_panels(raw: DataFrame, predictions: DataFrame, start: dt.datetime,
 def monitoring_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """All fourteen panels over the whole collection period (2026-04-06 to 2026-04-20 UTC)."""
     raw, pred = daily_records(LogTables(spark, root))
+    # the fourteen panels all read these two tables: parse the logs once
+    raw, pred = raw.persist(StorageLevel.MEMORY_AND_DISK), pred.persist(StorageLevel.MEMORY_AND_DISK)
     start = dt.datetime(2026, 4, 5, tzinfo=dt.timezone.utc)
     end = dt.datetime(2026, 4, 21, tzinfo=dt.timezone.utc)
     return dashboard_panels(raw, pred, start, end)
