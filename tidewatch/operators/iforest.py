@@ -116,18 +116,37 @@ class IsolationForestModel:
 
     # ----------------------------------------------------------- scoring
     def _packed(self) -> dict:
-        nd = self.nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
-        counts = nd.groupby("tree_id").size().reindex(range(self.n_trees), fill_value=0).to_numpy()
-        offsets = np.concatenate([[0], np.cumsum(counts)[:-1]]).astype(np.int64)
-        off = offsets[nd["tree_id"].to_numpy()]
-        feature = nd["feature"].to_numpy().astype(np.int64)
-        leaf = feature < 0
-        left = np.where(leaf, 0, nd["left"].to_numpy() + off).astype(np.int64)
-        right = np.where(leaf, 0, nd["right"].to_numpy() + off).astype(np.int64)
-        path = nd["depth"].to_numpy() + _c_vec(nd["size"].to_numpy())
-        return {"feature": feature, "threshold": nd["threshold"].to_numpy().astype(float), "left": left,
-                "right": right, "path": path.astype(float), "roots": offsets,
-                "max_depth": int(nd["depth"].max()) if len(nd) else 0}
+        """Trees as complete binary trees of equal depth, for branch-free walking.
+
+        Node ``i`` has children ``2i + 1`` and ``2i + 2``. A leaf shallower than
+        the deepest level is padded with an always-left split (threshold +inf)
+        whose descendants all carry the leaf's path length, so every row walks
+        exactly ``depth`` steps and ends on a bottom-level slot.
+        """
+        depth = int(self.nodes["depth"].max()) if len(self.nodes) else 0
+        size = 2 ** (depth + 1) - 1
+        feature = np.zeros((self.n_trees, size), dtype=np.int64)
+        threshold = np.full((self.n_trees, size), np.inf)
+        path = np.zeros((self.n_trees, size))
+        nd = self.nodes
+        leaf_path = (nd["depth"].to_numpy() + _c_vec(nd["size"].to_numpy()))
+        for t, group in nd.assign(leaf_path=leaf_path).groupby("tree_id"):
+            rows = {int(r.node_id): r for r in group.itertuples(index=False)}
+            stack = [(0, 0, 0)]
+            while stack:
+                nid, slot, level = stack.pop()
+                r = rows[nid]
+                if r.feature < 0:
+                    pad = [(slot, level)]
+                    while pad:
+                        c, lv = pad.pop()
+                        path[t, c] = r.leaf_path
+                        if lv < depth:
+                            pad.extend([(2 * c + 1, lv + 1), (2 * c + 2, lv + 1)])
+                    continue
+                feature[t, slot], threshold[t, slot] = r.feature, r.threshold
+                stack.extend([(int(r.left), 2 * slot + 1, level + 1), (int(r.right), 2 * slot + 2, level + 1)])
+        return {"feature": feature, "threshold": threshold, "path": path, "depth": depth}
 
     def raw_scores(self, x: np.ndarray) -> np.ndarray:
         """s(x) for a matrix of already scaled rows."""
@@ -183,22 +202,22 @@ class IsolationForestModel:
 
 
 def _forest_scores(z: np.ndarray, p: dict, cpsi: float) -> np.ndarray:
+    """s(x) for each row of ``z``: walk every tree ``depth`` steps, average the path lengths."""
     n = z.shape[0]
     if n == 0:
         return np.zeros(0)
-    roots = p["roots"]
-    node = np.broadcast_to(roots, (n, roots.shape[0])).copy()
-    rows = np.arange(n)[:, None]
-    feature, thr, left, right = p["feature"], p["threshold"], p["left"], p["right"]
-    for _ in range(p["max_depth"]):
-        f = feature[node]
-        active = f >= 0
-        if not active.any():
-            break
-        xv = z[rows, np.where(active, f, 0)]
-        nxt = np.where(xv <= thr[node], left[node], right[node])
-        node = np.where(active, nxt, node)
-    mean_h = p["path"][node].mean(axis=1)
+    flat = np.ascontiguousarray(z.T).ravel()
+    rows = np.arange(n)
+    total = np.zeros(n)
+    n_trees = p["feature"].shape[0]
+    for t in range(n_trees):
+        feature, threshold = p["feature"][t], p["threshold"][t]
+        node = np.zeros(n, dtype=np.int64)
+        for _ in range(p["depth"]):
+            left = flat[feature[node] * n + rows] <= threshold[node]
+            node = 2 * node + 2 - left
+        total += p["path"][t][node]
+    mean_h = total / n_trees
     return np.power(2.0, -mean_h / cpsi) if cpsi > 0 else np.ones(n)
 
 
