@@ -50,3 +50,17 @@ def test_histogram_bins(spark):
     assert a[1] == 1 and a[45] == 1 and a[23] == 1 and sum(a.values()) == 3
     b = [r for r in rows if r["class"] == "b" and r.records]
     assert len(b) == 1 and abs(b[0].bin_start - (2.5 + 22 / 45)) < 1e-9
+
+
+def test_global_row_number_and_running_totals(spark):
+    rng = random.Random(4)
+    rows = [(f"h{rng.randint(0, 9)}", i, round(rng.random(), 1)) for i in range(500)]
+    df = spark.createDataFrame(rows, "host string, hour int, s double")
+    order = [F.desc("s"), F.asc("host"), F.asc("hour")]
+    got = {(r.host, r.hour): r.rank for r in E.global_row_number(df, order, ranges=7).collect()}
+    want = {(h, t): i + 1 for i, (h, t, _) in enumerate(sorted(rows, key=lambda r: (-r[2], r[0], r[1])))}
+    assert got == want
+    counts = spark.createDataFrame([(float(i), i % 3) for i in range(50)], "score double, p long")
+    cum = {r.score: r.cum_p for r in E.running_totals(counts, "score", ["p"], descending=True, ranges=5).collect()}
+    for i in range(50):
+        assert cum[float(i)] == sum(j % 3 for j in range(i, 50))
