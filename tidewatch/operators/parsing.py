@@ -444,11 +444,14 @@ def normalize_raw_ssh(lines: DataFrame, year: int = 2026) -> DataFrame:
 def parse_audit(source: str, lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per file: distinct lines, lines a parser kept, and lines it skipped.
 
-    Both inputs are reduced per file before the join, so the join moves one
-    row per file, never per line.
+    Counts are of distinct line numbers, so re-delivered copies count once
+    without a separate de-duplication. Both inputs are reduced per file
+    before the join, so the join moves one row per file, never per line.
     """
-    totals = lines.groupBy("file_path").agg(F.count_distinct("line_no").alias("lines"))
-    kept = parsed.groupBy("file_path").agg(F.count_distinct("line_no").alias("parsed"))
+    totals = lines.select("file_path", "line_no").groupBy("file_path") \
+                  .agg(F.count_distinct("line_no").alias("lines"))
+    kept = parsed.select("file_path", "line_no").groupBy("file_path") \
+                 .agg(F.count_distinct("line_no").alias("parsed"))
     return totals.join(kept, "file_path", "left").select(
         F.lit(source).alias("source"), "file_path", "lines",
         F.coalesce("parsed", F.lit(0).cast("bigint")).alias("parsed"),

@@ -60,8 +60,9 @@ def normalize_raw_ssh(spark: SparkSession, root: str) -> DataFrame:
 def parse_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per source table and file: distinct lines, lines parsed and lines skipped."""
     t = LogTables(spark, root)
-    web_lines, auth_lines = t.lines(TB.WEB_LINES), t.lines(TB.AUTH_LINES)
-    hp_lines, fw_lines = t.lines(TB.HONEYPOT_LINES), t.lines(TB.FIREWALL_LINES)
+    # counts are distinct per (file, line), so copies need no separate removal
+    web_lines, auth_lines = t.raw_lines(TB.WEB_LINES), t.raw_lines(TB.AUTH_LINES)
+    hp_lines, fw_lines = t.lines(TB.HONEYPOT_LINES), t.raw_lines(TB.FIREWALL_LINES)
     parts = [
         P.parse_audit("web", web_lines, P.web_events(web_lines)),
         P.parse_audit("auth", auth_lines, P.ssh_auth_events(auth_lines)),
@@ -140,13 +141,15 @@ def exfiltration_score(spark: SparkSession, root: str) -> DataFrame:
 
 def web_running_features(spark: SparkSession, root: str) -> DataFrame:
     """Per request: its host-hour's inputs over the requests that arrived so far."""
-    ev = LogTables(spark, root).web_events(with_mtime=True)
+    ev = LogTables(spark, root).web_events(with_mtime=True, columns=[
+        "host", "hour", "url", "status", "method", "bytes", "file_mtime"])
     return FE.web_running_features(ev)
 
 
 def ssh_running_features(spark: SparkSession, root: str) -> DataFrame:
     """Per auth event: its source window's inputs over the events that arrived so far."""
-    ev = LogTables(spark, root).auth_events(with_mtime=True)
+    ev = LogTables(spark, root).auth_events(with_mtime=True, columns=[
+        "source_ip", "timestamp", "event_type", "username", "source_port", "file_mtime"])
     ev = ev.withColumn("password", F.lit(None).cast("string")) \
            .withColumn("is_suspicious_command", F.lit(0))
     return FE.ssh_running_features(ev)
