@@ -30,7 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -260,6 +260,8 @@ def fit_isolation_forest(train: DataFrame, features: Sequence[str], key_cols: Se
              .mapInPandas(grow, schema=NODE_SCHEMA).toPandas())
     x_bc.unpersist()
     model = IsolationForestModel(features, scaler, nodes, psi, n_trees, seed, contamination)
-    raw = train.select(model.score_column().alias("s"))
+    # the threshold search reads the training scores several times: score once
+    raw = train.select(model.score_column().alias("s")).persist(StorageLevel.MEMORY_AND_DISK)
     model.tau = exact_quantile(raw, "s", 1.0 - contamination, n)
+    raw.unpersist()
     return model

@@ -13,6 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,38 +26,37 @@ def _bracket_values(df: DataFrame, col: str, lo_q: float, hi_q: float) -> tuple[
 
 
 def order_statistics(df: DataFrame, col: str, ranks: Sequence[int], n: int | None = None) -> list[float]:
-    """Exact values at 0-based ascending ranks of a non-null numeric column."""
+    """Exact values at 0-based ascending ranks of a non-null numeric column.
+
+    Nearby ranks (such as the two neighbours of an interpolated quantile)
+    share one bracket, so the whole search is three small jobs.
+    """
     data = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     if n is None:
         n = data.count()
     if n == 0:
         return [math.nan for _ in ranks]
-    out = []
-    for r in ranks:
-        r = min(max(int(r), 0), n - 1)
-        margin = 4.0 / ACCURACY + 2.0 / n
-        a, b = _bracket_values(data, "v", r / n - margin, (r + 1) / n + margin)
-        for _ in range(3):
-            below = data.filter(F.col("v") < a).count()
-            if below <= r:
-                inside = (data.filter((F.col("v") >= a) & (F.col("v") <= b))
-                          .groupBy("v").count().orderBy("v").collect())
-                total = below
-                found = None
-                for row in inside:
-                    total += row["count"]
-                    if total > r:
-                        found = float(row["v"])
-                        break
-                if found is not None:
-                    out.append(found)
-                    break
-            # the bracket missed the rank: widen it to the full range
-            lo_hi = data.agg(F.min("v"), F.max("v")).first()
-            a, b = float(lo_hi[0]), float(lo_hi[1])
-        else:
-            raise RuntimeError("order statistic not found")
-    return out
+    wanted = [min(max(int(r), 0), n - 1) for r in ranks]
+    lo_r, hi_r = min(wanted), max(wanted)
+    margin = 4.0 / ACCURACY + 2.0 / n
+    a, b = _bracket_values(data, "v", lo_r / n - margin, (hi_r + 1) / n + margin)
+    for _ in range(2):
+        below = data.filter(F.col("v") < a).count()
+        inside = (data.filter((F.col("v") >= a) & (F.col("v") <= b))
+                  .groupBy("v").count().orderBy("v").collect())
+        total, found = below, {}
+        for row in inside:
+            start = total
+            total += row["count"]
+            for r in wanted:
+                if start <= r < total:
+                    found[r] = float(row["v"])
+        if len(found) == len(set(wanted)):
+            return [found[r] for r in wanted]
+        # the bracket missed a rank: widen it to the full range
+        lo_hi = data.agg(F.min("v"), F.max("v")).first()
+        a, b = float(lo_hi[0]), float(lo_hi[1])
+    raise RuntimeError("order statistic not found")
 
 
 def exact_quantile(df: DataFrame, col: str, q: float, n: int | None = None) -> float:
@@ -103,9 +103,9 @@ def holdout_flags(df: DataFrame, keys: Sequence[str], fraction: float, seed: int
     The choice depends only on the seed and the keys, never on partitioning
     or file order; ties of the hash are broken by the keys.
     """
-    n = df.count()
+    hashed = df.withColumn("_h", key_hash(seed, *keys)).persist(StorageLevel.MEMORY_AND_DISK)
+    n = hashed.count()
     k = math.ceil(fraction * n)
-    hashed = df.withColumn("_h", key_hash(seed, *keys))
     if k == 0:
         return hashed.withColumn("held_out", F.lit(False)).drop("_h")
     if k >= n:
