@@ -41,15 +41,19 @@ def _extra(extra: dict[str, Column] | None) -> list[Column]:
 
 
 def firewall_inputs(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The nine firewall model inputs, all doubles: five raw fields and four smoothed ratios."""
+    """The nine firewall model inputs, all doubles: five raw fields and four smoothed ratios.
+
+    A ratio whose smoothed divisor is zero (only possible with negative
+    fields) is null rather than a failed job.
+    """
     d = {c: F.col(c).cast("double") for c in
          ["source_port", "destination_port", "bytes", "packets", "elapsed_time_sec"]}
     return df.select(
         *keys, *[v.alias(k) for k, v in d.items()],
-        (d["bytes"] / (d["packets"] + F.lit(1.0))).alias("bytes_per_packet"),
-        (d["packets"] / (d["elapsed_time_sec"] + F.lit(0.001))).alias("packet_rate"),
-        (d["bytes"] / (d["elapsed_time_sec"] + F.lit(0.001))).alias("byte_rate"),
-        (d["destination_port"] / (d["source_port"] + F.lit(1.0))).alias("port_diversity_ratio"),
+        F.try_divide(d["bytes"], d["packets"] + F.lit(1.0)).alias("bytes_per_packet"),
+        F.try_divide(d["packets"], d["elapsed_time_sec"] + F.lit(0.001)).alias("packet_rate"),
+        F.try_divide(d["bytes"], d["elapsed_time_sec"] + F.lit(0.001)).alias("byte_rate"),
+        F.try_divide(d["destination_port"], d["source_port"] + F.lit(1.0)).alias("port_diversity_ratio"),
     )
 
 
@@ -139,7 +143,7 @@ def web_running_features(events: DataFrame, chunk_lines: int = 8192) -> DataFram
     run = running_aggregates(flagged, keys, order, chunk, specs)
     c = F.col
     return run.select(
-        "file_path", "line_no", "host", "hour", c("_n").cast("int").alias("window_events"),
+        "file_path", "line_no", "host", "hour", c("_n").try_cast("int").alias("window_events"),
         *web_ratio_columns(c("_n"), c("_uniq"), c("_total"), c("_err"), c("_404"), c("_500"), c("_post"),
                      c("_max"), c("_large"), c("_200")),
     )
@@ -261,7 +265,7 @@ def ssh_running_features(events: DataFrame, chunk_lines: int = 8192) -> DataFram
     run = running_aggregates(staged, keys, order, chunk, specs)
     c = F.col
     return run.select(
-        "file_path", "line_no", "source_ip", "window_start", c("_n").cast("int").alias("window_events"),
+        "file_path", "line_no", "source_ip", "window_start", c("_n").try_cast("int").alias("window_events"),
         *ssh_ratio_columns(c("_conn"), c("_failed"), c("_authf"), c("_invalid"), c("_acc"), c("_cmds"),
                      c("_susp"), c("_users"), c("_pwds"), c("_ports"), c("_first"), c("_last")),
     )

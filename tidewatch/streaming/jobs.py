@@ -115,7 +115,7 @@ def web_running_stream(lines: DataFrame, watermark: str | None = None) -> DataFr
     c = F.col
     return out.select(
         *KEYS, "host", F.timestamp_micros("hour_us").alias("hour"), "url", "status", "method", "bytes",
-        c("c_n").cast("int").alias("window_events"),
+        c("c_n").try_cast("int").alias("window_events"),
         *FE.web_ratio_columns(c("c_n"), c("c_uniq"), c("c_total"), c("c_err"), c("c_s404"), c("c_s500"), c("c_post"),
                         c("c_maxb"), c("c_large"), c("c_s200")))
 
@@ -147,7 +147,7 @@ def ssh_running_stream(lines: DataFrame, watermark: str | None = None) -> DataFr
     c = F.col
     return out.select(
         *KEYS, "source_ip", F.timestamp_micros("window_us").alias("window_start"), "sensor_ip", "source_port",
-        "username", "event_type", c("c_n").cast("int").alias("window_events"),
+        "username", "event_type", c("c_n").try_cast("int").alias("window_events"),
         *FE.ssh_ratio_columns(c("c_conn"), c("c_failed"), c("c_authf"), c("c_invalid"), c("c_acc"), c("c_cmds"),
                         c("c_susp"), c("c_users"), c("c_pwds"), c("c_ports"),
                         F.timestamp_micros("c_first_us"), F.timestamp_micros("c_last_us")))
