@@ -107,3 +107,29 @@ def test_score_records_rules_and_threshold(spark, root):
         tau = float(np.quantile(vals, 1 - c))
         assert math.isclose(got[model].threshold, tau, rel_tol=1e-12)
         assert got[model].flagged == sum(v > tau for v in vals)
+
+
+def test_credential_spray_and_alert_agreement(spark, root):
+    from tidewatch.plans.evaluation import alert_rule_agreement
+    ev = [e for e in B.honeypot_events(_lines(root, "honeypot_lines"))
+          if e["event_type"] in ("accepted_login", "failed_login")]
+    groups = {}
+    for e in ev:
+        groups.setdefault((e["username"], e["password"]), []).append(e)
+    want = [dict(username=k[0], password=k[1], attempts=len(v),
+                 successes=sum(e["event_type"] == "accepted_login" for e in v),
+                 sources=len({e["source_ip"] for e in v}), sensors=len({e["sensor_ip"] for e in v}),
+                 first_seen=min(e["timestamp"] for e in v), last_seen=max(e["timestamp"] for e in v))
+            for k, v in groups.items()]
+    _check([r.asDict() for r in EV.credential_spray(spark, root).collect()], want, ["username", "password"],
+           ["attempts", "successes", "sources", "sensors", "first_seen", "last_seen"])
+    recs = B.score_records(_lines(root, "score_lines"))
+    agg = {}
+    for r in recs:
+        m = r["model"] if r["model"] is not None else "unknown"
+        d, s = bool(r["is_anomaly"]), bool(r["sigma_match"])
+        a = agg.setdefault(m, dict(model=m, records=0, both=0, detector_only=0, rules_only=0, neither=0))
+        a["records"] += 1
+        a["both" if d and s else "detector_only" if d else "rules_only" if s else "neither"] += 1
+    _check([r.asDict() for r in alert_rule_agreement(spark, root).collect()], list(agg.values()), ["model"],
+           ["records", "both", "detector_only", "rules_only", "neither"])

@@ -166,3 +166,21 @@ def approx_daily_unique_sources(spark: SparkSession, root: str, rsd: float = 0.0
     return both.groupBy("model_type", utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"), F.approx_count_distinct("addr", rsd).alias("approx_sources"))
 
+
+
+def alert_rule_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: records flagged by the detector only, by the rule pack only, by both, and by neither.
+
+    Uses the scorer's own is_anomaly and sigma_match (null counts as not
+    flagged); a high 'rules_only' share points at attacks the detector misses.
+    """
+    rec = LogTables(spark, root).score_records().withColumn("model", F.coalesce("model", F.lit("unknown")))
+    det = F.coalesce(F.col("is_anomaly"), F.lit(False))
+    rule = F.coalesce(F.col("sigma_match"), F.lit(False))
+    return rec.groupBy("model").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(det & rule).alias("both"),
+        F.count_if(det & ~rule).alias("detector_only"),
+        F.count_if(~det & rule).alias("rules_only"),
+        F.count_if(~det & ~rule).alias("neither"),
+    )

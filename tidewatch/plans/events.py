@@ -268,3 +268,23 @@ def risk_score(spark: SparkSession, root: str) -> DataFrame:
     rec = LogTables(spark, root).score_records()
     return rec.select("file_path", "line_no", "model", "anomaly_score",
                       L.risk_from_score(F.col("anomaly_score")).alias("risk"))
+
+
+def credential_spray(spark: SparkSession, root: str) -> DataFrame:
+    """Credential pairs tried against the honeypots: attempts, successes, distinct sources and sensors.
+
+    One row per (username, password) seen in a login attempt (password null
+    when the attempt had none). A pair tried from many addresses is a shared
+    credential list; the aggregation is partial per task, so a pair tried
+    millions of times still moves one row per task.
+    """
+    ev = LogTables(spark, root).honeypot_events().filter(
+        F.col("event_type").isin("accepted_login", "failed_login"))
+    return ev.groupBy("username", "password").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("event_type") == "accepted_login").alias("successes"),
+        F.count_distinct("source_ip").alias("sources"),
+        F.count_distinct("sensor_ip").alias("sensors"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
