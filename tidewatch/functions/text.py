@@ -23,11 +23,6 @@ def extract(col: Column, pattern: str, group: int) -> Column:
     return F.nullif(F.regexp_extract(col, pattern, group), F.lit(""))
 
 
-def extract_matched(col: Column, pattern: str, group: int) -> Column:
-    """Regex capture that keeps an empty capture as '' when the pattern matched."""
-    return F.when(col.rlike(pattern), F.regexp_extract(col, pattern, group))
-
-
 def parent_folder(path: Column) -> Column:
     """Name of the folder holding a file: 'a/b/c.log' gives 'b'."""
     return F.element_at(F.split(path, "/"), -2)

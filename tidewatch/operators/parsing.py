@@ -355,7 +355,7 @@ def normalize_raw_web(lines: DataFrame) -> DataFrame:
         L.web_status_label(status).alias("status_label"),
         "message", F.lit("raw_log").alias("event_category"), F.lit("web").alias("model_type"),
     )
-    return out
+    return out.select(RAW_WEB_COLUMNS)
 
 
 RAW_SSH_HEADER = r"^([A-Za-z]{3}) +(\d{1,2}) (\d{2}:\d{2}:\d{2}) (\S+) sshd\[([+-]?\d+)\]: (.*)$"
@@ -437,7 +437,7 @@ def normalize_raw_ssh(lines: DataFrame, year: int = 2026) -> DataFrame:
         raw_label.alias("status_label"), source_ip.alias("source_ip"), source_port.alias("source_port"),
         username.alias("username"), "message",
         F.lit("raw_log").alias("event_category"), F.lit("ssh").alias("model_type"),
-    )
+    ).select(RAW_SSH_COLUMNS)
 
 
 # ---------------------------------------------------------------- parse audit

@@ -190,10 +190,6 @@ def top_terms(spark: SparkSession, root: str) -> DataFrame:
     return RP.top_terms(LogTables(spark, root).raw_web(), F.col("client_ip"), 10)
 
 
-def _top_models(records: DataFrame, n: int = 10) -> DataFrame:
-    return RP.top_terms(records, F.col("model"), n, term="model", count="records")
-
-
 def prediction_trend(spark: SparkSession, root: str) -> DataFrame:
     """Predictions per UTC minute and model."""
     rec = LogTables(spark, root).score_records().filter(F.col("ts").isNotNull())

@@ -216,9 +216,6 @@ def enriched_scores(firewall_lines: DataFrame, web_lines: DataFrame, auth_lines:
 
 
 # ------------------------------------------------------------ ingest (X6)
-RAW_INGEST_COLUMNS = ["event_category", "model_type", "day", "source_file", "source_line"]
-
-
 def raw_ingest_streams(firewall_lines: DataFrame, web_lines: DataFrame, auth_lines: DataFrame,
                        score_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(raw records, predictions) as streams, each with its UTC ``day``; unknown models are dropped."""
