@@ -78,3 +78,17 @@ def test_scaler_uses_population_deviation(spark):
     df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0)], "x double, y double")
     s = StandardScaler.fit(df, ["x", "y"])
     assert s.means == [2.0, 5.0] and s.stds == [1.0, 1.0]
+
+
+def test_exact_quantile_with_narrowing_brackets(spark, monkeypatch):
+    import tidewatch.operators.stats as ST
+    monkeypatch.setattr(ST, "BRACKET_ROWS", 20)
+    monkeypatch.setattr(ST, "ACCURACY", 50)
+    rng = random.Random(9)
+    vals = [rng.gauss(0, 1) for _ in range(3000)] + [0.5] * 200
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    for q in (0.05, 0.5, 0.88, 0.99):
+        assert abs(ST.exact_quantile(df, "v", q) - float(np.quantile(vals, q))) < 1e-12
+    got = sorted(r.k for r in smallest_k(spark.createDataFrame([(str(i), float(i % 5)) for i in range(40)],
+                                                                "k string, v double"), "v", ["k"], 11).collect())
+    assert got == sorted([str(i) for i in range(40) if i % 5 == 0] + ["1", "11", "16"])

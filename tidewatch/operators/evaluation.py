@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.operators.stats import global_row_number
+
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], descending: bool = False,
                    ranges: int | None = None) -> DataFrame:
@@ -36,24 +38,6 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], desce
                                         for c in sum_cols])
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank",
-                      ranges: int | None = None) -> DataFrame:
-    """1-based position of each row in ``order`` (which must be a total order), without one big sort task.
-
-    Rows are range-partitioned by the full order, numbered within each range,
-    and offset by the row counts of the ranges before them.
-    """
-    spark = df.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    joined = local.join(F.broadcast(offsets), "_range")
-    return joined.select(*df.columns, (F.col("_local") + F.col("_off")).cast("bigint").alias(name))
-
-
 def labelled(df: DataFrame, score: str, positive: Column) -> DataFrame:
     return df.select(F.col(score).cast("double").alias("score"), positive.cast("boolean").alias("pos"))
 

@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 100000
+BRACKET_ROWS = 1_000_000
 
 
 def _bracket_values(df: DataFrame, col: str, lo_q: float, hi_q: float) -> tuple[float, float]:
@@ -28,8 +29,12 @@ def _bracket_values(df: DataFrame, col: str, lo_q: float, hi_q: float) -> tuple[
 def order_statistics(df: DataFrame, col: str, ranks: Sequence[int], n: int | None = None) -> list[float]:
     """Exact values at 0-based ascending ranks of a non-null numeric column.
 
-    Nearby ranks (such as the two neighbours of an interpolated quantile)
-    share one bracket, so the whole search is three small jobs.
+    An approximate percentile brackets the wanted ranks; while the bracket
+    still holds more than ``BRACKET_ROWS`` rows, another approximate pass over
+    the bracket alone narrows it. Only the bracket's distinct values (with
+    counts) reach the driver, so the driver's share is bounded whatever n is.
+    Nearby ranks (the two neighbours of an interpolated quantile) share one
+    bracket.
     """
     data = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     if n is None:
@@ -40,22 +45,32 @@ def order_statistics(df: DataFrame, col: str, ranks: Sequence[int], n: int | Non
     lo_r, hi_r = min(wanted), max(wanted)
     margin = 4.0 / ACCURACY + 2.0 / n
     a, b = _bracket_values(data, "v", lo_r / n - margin, (hi_r + 1) / n + margin)
-    for _ in range(2):
-        below = data.filter(F.col("v") < a).count()
+    for _ in range(8):
+        row = data.agg(F.count_if(F.col("v") < a).alias("below"),
+                       F.count_if((F.col("v") >= a) & (F.col("v") <= b)).alias("inside")).first()
+        below, inside_n = int(row["below"]), int(row["inside"])
+        covered = below <= lo_r and hi_r < below + inside_n
+        if not covered:
+            lo_hi = data.agg(F.min("v"), F.max("v")).first()
+            a, b = float(lo_hi[0]), float(lo_hi[1])
+            continue
+        if inside_n > BRACKET_ROWS and b > a:
+            part = data.filter((F.col("v") >= a) & (F.col("v") <= b))
+            m = 4.0 / ACCURACY + 2.0 / inside_n
+            na, nb = _bracket_values(part, "v", (lo_r - below) / inside_n - m, (hi_r - below + 1) / inside_n + m)
+            if (na, nb) != (a, b):
+                a, b = na, nb
+                continue
         inside = (data.filter((F.col("v") >= a) & (F.col("v") <= b))
                   .groupBy("v").count().orderBy("v").collect())
         total, found = below, {}
-        for row in inside:
+        for r in inside:
             start = total
-            total += row["count"]
-            for r in wanted:
-                if start <= r < total:
-                    found[r] = float(row["v"])
-        if len(found) == len(set(wanted)):
-            return [found[r] for r in wanted]
-        # the bracket missed a rank: widen it to the full range
-        lo_hi = data.agg(F.min("v"), F.max("v")).first()
-        a, b = float(lo_hi[0]), float(lo_hi[1])
+            total += r["count"]
+            for w in wanted:
+                if start <= w < total:
+                    found[w] = float(r["v"])
+        return [found[w] for w in wanted]
     raise RuntimeError("order statistic not found")
 
 
@@ -88,8 +103,27 @@ def smallest_k(df: DataFrame, value: str, tie_cols: Sequence[str], k: int) -> Da
     cut = order_statistics(df, value, [k - 1], n)[0]
     below = df.filter(F.col(value) < F.lit(cut))
     need = k - below.count()
-    tied = df.filter(F.col(value) == F.lit(cut)).orderBy(*tie_cols).limit(need)
-    return below.unionByName(tied)
+    tied = global_row_number(df.filter(F.col(value) == F.lit(cut)), [F.col(c).asc() for c in tie_cols], "_tie")
+    return below.unionByName(tied.filter(F.col("_tie") <= need).drop("_tie"))
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank",
+                      ranges: int | None = None) -> DataFrame:
+    """1-based position of each row in ``order`` (which must be a total order), without one big sort task.
+
+    Rows are range-partitioned by the full order, numbered within each range,
+    and offset by the row counts of the ranges before them (one small row per
+    range).
+    """
+    spark = df.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = local.join(F.broadcast(offsets), "_range")
+    return joined.select(*df.columns, (F.col("_local") + F.col("_off")).cast("bigint").alias(name))
 
 
 def key_hash(seed: int, *cols: str) -> Column:
@@ -115,7 +149,8 @@ def holdout_flags(df: DataFrame, keys: Sequence[str], fraction: float, seed: int
     near = hashed.filter((F.col("_h").cast("double") >= F.lit(cut)) & (F.col("_h").cast("double") <= F.lit(cut)))
     below = hashed.filter(F.col("_h").cast("double") < F.lit(cut)).count()
     need = k - below
-    chosen = near.orderBy("_h", *keys).limit(need).select(*keys, F.lit(True).alias("_pick"))
+    ranked = global_row_number(near, [F.col("_h").asc(), *[F.col(k).asc() for k in keys]], "_tie")
+    chosen = ranked.filter(F.col("_tie") <= need).select(*keys, F.lit(True).alias("_pick"))
     flagged = hashed.join(chosen, list(keys), "left")
     held = (F.col("_h").cast("double") < F.lit(cut)) | F.coalesce(F.col("_pick"), F.lit(False))
     return flagged.withColumn("held_out", held).drop("_h", "_pick")
