@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.session import reuse
+
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -35,7 +36,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for i, (_, _, value) in enumerate(specs):
         staged = staged.withColumn(f"_v{i}", value)
     # read by the per-chunk window and by the chunk totals: compute it once
-    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = reuse(staged)
     part = keys + ["_chunk"]
     inner = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for i, (_, kind, _) in enumerate(specs):
@@ -64,7 +65,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def first_occurrence(df: DataFrame, keys: Sequence[str], value: str, order_key: Column,
                      out: str) -> DataFrame:
     """Flag (1/0) the first row, in ``order_key`` order, of each non-null value within a group."""
-    keyed = df.withColumn("_ord", order_key).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = reuse(df.withColumn("_ord", order_key))
     firsts = (keyed.filter(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(F.min("_ord").alias("_first")))
     flagged = keyed.join(firsts, [*keys, value], "left")

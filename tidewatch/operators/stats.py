@@ -13,10 +13,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.session import reuse
+
 ACCURACY = 100000
 BRACKET_ROWS = 1_000_000
 
@@ -137,7 +138,7 @@ def holdout_flags(df: DataFrame, keys: Sequence[str], fraction: float, seed: int
     The choice depends only on the seed and the keys, never on partitioning
     or file order; ties of the hash are broken by the keys.
     """
-    hashed = df.withColumn("_h", key_hash(seed, *keys)).persist(StorageLevel.MEMORY_AND_DISK)
+    hashed = reuse(df.withColumn("_h", key_hash(seed, *keys)))
     n = hashed.count()
     k = math.ceil(fraction * n)
     if k == 0:

@@ -10,15 +10,15 @@ web        13      every host-hour              none       200    0.05
 ssh        15      windows with pseudo-label 0  25%        200    0.12
 =========  ======  ===========================  =========  =====  =============
 
-Feature tables are persisted once per job because fitting reads them several
-times (counts, the sample pool, the threshold and the final scoring).
+Feature tables are materialised once per job (``tidewatch.session.reuse``)
+because fitting reads them several times (counts, the sample pool, the
+threshold and the final scoring).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ from tidewatch.operators import features as FE
 from tidewatch.operators.iforest import IsolationForestModel, fit_isolation_forest
 from tidewatch.operators.stats import StandardScaler, holdout_flags, smallest_k
 from tidewatch.plans.catalog import LogTables
-from tidewatch.session import storage_dir, work_dir
+from tidewatch.session import reuse, storage_dir, work_dir
 from tidewatch.sources import sinks
 
 SEED = 42
@@ -47,14 +47,10 @@ SSH = Preset(200, 0.12, 0.25)
 SSH_MIN_QUIET = 50
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 # ----------------------------------------------------------------------- web
 def fit_web(spark: SparkSession, root: str) -> tuple[DataFrame, IsolationForestModel]:
     """Host-hour windows (persisted) and a forest trained on all of them."""
-    windows = _persist(LogTables(spark, root).web_windows())
+    windows = reuse(LogTables(spark, root).web_windows())
     model = fit_isolation_forest(windows, FE.WEB_INPUTS, ["host", "hour"], n_trees=WEB.n_trees,
                                  contamination=WEB.contamination, seed=SEED)
     return windows, model
@@ -77,7 +73,7 @@ def score_metrics(scored: DataFrame) -> dict:
 def run_web_detector(spark: SparkSession, root: str, out_dir: str | None) -> DataFrame:
     """Fit and score the web detector; with ``out_dir``, write features, model, scores, flagged and metrics."""
     windows, model = fit_web(spark, root)
-    scored = _persist(score_web(windows, model))
+    scored = reuse(score_web(windows, model))
     if out_dir:
         sinks.write_table(windows, f"{out_dir}/window_features")
         model.save(spark, f"{out_dir}/model")
@@ -149,7 +145,7 @@ def detector_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- firewall
 def firewall_baseline(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(all flows with inputs, baseline flows): baseline = action exactly 'allow', no null input."""
-    flows = _persist(LogTables(spark, root).firewall_inputs())
+    flows = reuse(LogTables(spark, root).firewall_inputs())
     ok = F.col("action").eqNullSafe("allow")
     for f in FE.FIREWALL_INPUTS:
         ok = ok & F.col(f).isNotNull()
@@ -172,7 +168,7 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 def _firewall_sets(spark: SparkSession, root: str):
     flows, baseline = firewall_baseline(spark, root)
-    split = _persist(holdout_flags(baseline, ["file_path", "line_no"], FIREWALL.holdout, SEED))
+    split = reuse(holdout_flags(baseline, ["file_path", "line_no"], FIREWALL.holdout, SEED))
     held = split.filter("held_out").select("file_path", "line_no", F.lit(1).alias("true_label"), *FE.FIREWALL_INPUTS)
     anomalies = flows.filter(L.firewall_truth_label(F.col("action")) == 1).select(
         "file_path", "line_no", F.lit(-1).alias("true_label"), *FE.FIREWALL_INPUTS)
@@ -208,7 +204,7 @@ def firewall_detector(spark: SparkSession, root: str) -> DataFrame:
                                         *FE.FIREWALL_INPUTS)
     out = work_dir(spark, "firewall_detector")
     if out:
-        scored = _persist(scored)
+        scored = reuse(scored)
         model.save(spark, f"{out}/model")
         sinks.write_table(scored, f"{out}/evaluation")
         sinks.write_json_document(spark, _metrics(scored), f"{out}/metrics")
@@ -229,18 +225,18 @@ def ssh_baseline(windows: DataFrame) -> DataFrame:
 
 def baseline_selection(spark: SparkSession, root: str) -> DataFrame:
     """The SSH windows taken as normal for training."""
-    windows = _persist(LogTables(spark, root).ssh_windows())
+    windows = reuse(LogTables(spark, root).ssh_windows())
     return ssh_baseline(windows).select("source_ip", "window_start", "burst_score", "pseudo_label")
 
 
 def fit_ssh(spark: SparkSession, root: str) -> tuple[DataFrame, IsolationForestModel]:
-    windows = _persist(LogTables(spark, root).ssh_windows())
+    windows = reuse(LogTables(spark, root).ssh_windows())
     keys = ["source_ip", "window_start"]
-    baseline = _persist(ssh_baseline(windows))
+    baseline = reuse(ssh_baseline(windows))
     filled = baseline.select(*keys, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f)
                                       for f in FE.SSH_INPUTS])
     scaler = StandardScaler.fit(filled, FE.SSH_INPUTS)
-    split = _persist(holdout_flags(baseline, keys, SSH.holdout, SEED))
+    split = reuse(holdout_flags(baseline, keys, SSH.holdout, SEED))
     model = fit_isolation_forest(split.filter(~F.col("held_out")), FE.SSH_INPUTS, keys, n_trees=SSH.n_trees,
                                  contamination=SSH.contamination, seed=SEED, scaler=scaler)
     cols = [*keys, "pseudo_reason", *FE.SSH_INPUTS]
@@ -256,7 +252,7 @@ def ssh_detector(spark: SparkSession, root: str) -> DataFrame:
                                         "anomaly_score", "prediction")
     out = work_dir(spark, "ssh_detector")
     if out:
-        scored = _persist(scored)
+        scored = reuse(scored)
         model.save(spark, f"{out}/model")
         sinks.write_table(scored, f"{out}/evaluation")
         sinks.write_json_document(spark, _metrics(scored), f"{out}/metrics")
@@ -273,9 +269,9 @@ def _compare(model_name: str, df: DataFrame, anomalous) -> tuple:
 
 def detector_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Firewall, SSH and web detectors side by side: rows, classes, predicted anomalies, ROC-AUC, PR-AUC."""
-    fw = _persist(firewall_detector(spark, root))
-    ssh = _persist(ssh_detector(spark, root))
-    web = _persist(web_detector(spark, root))
+    fw = reuse(firewall_detector(spark, root))
+    ssh = reuse(ssh_detector(spark, root))
+    web = reuse(web_detector(spark, root))
     rows = [
         _compare("firewall", fw, F.col("true_label") == -1),
         _compare("ssh", ssh, F.col("true_label") == -1),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from tidewatch.functions.text import epoch_floor, utc_day
 from tidewatch.operators import parsing as P
 from tidewatch.operators import reports as RP
 from tidewatch.plans.catalog import LogTables
-from tidewatch.session import work_dir
+from tidewatch.session import reuse, work_dir
 from tidewatch.sources import sinks
 from tidewatch.sources import tables as TB
 
@@ -363,7 +362,7 @@ def monitoring_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """All fourteen panels over the whole collection period (2026-04-06 to 2026-04-20 UTC)."""
     raw, pred = daily_records(LogTables(spark, root))
     # the fourteen panels all read these two tables: parse the logs once
-    raw, pred = raw.persist(StorageLevel.MEMORY_AND_DISK), pred.persist(StorageLevel.MEMORY_AND_DISK)
+    raw, pred = reuse(raw), reuse(pred)
     start = dt.datetime(2026, 4, 5, tzinfo=dt.timezone.utc)
     end = dt.datetime(2026, 4, 21, tzinfo=dt.timezone.utc)
     return dashboard_panels(raw, pred, start, end)

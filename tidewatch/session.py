@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tidewatch", master: str | None = None,
@@ -49,3 +50,20 @@ def storage_dir(spark: SparkSession, name: str) -> str:
     """A shared folder for saved models: the checkpoint folder, else the SQL warehouse."""
     root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/tidewatch/{name}"
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise a DataFrame that a job reads more than once.
+
+    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are
+    written there with a reliable checkpoint: lineage is cut and the data
+    survives the loss of executors. Without one the rows are persisted to
+    memory and disk and recomputed from lineage if lost.
+    """
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
