@@ -61,7 +61,7 @@ def reuse(df: DataFrame) -> DataFrame:
     memory and disk and recomputed from lineage if lost.
     """
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = checkpoint_root(spark)
     if folder:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(folder)

@@ -28,3 +28,11 @@ def write_json_document(spark: SparkSession, doc: dict, path: str) -> None:
     """A small metrics document as one JSON text file."""
     spark.createDataFrame([(json.dumps(doc, default=str),)], "value string").coalesce(1) \
          .write.mode("overwrite").text(path)
+
+
+def export_results(df: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Write a result table for other tools: CSV with a header, or JSON lines."""
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.format(fmt).save(path)
