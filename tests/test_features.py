@@ -4,7 +4,7 @@ import datetime as dt
 import random
 
 import brute as B
-from conftest import lines_df
+from linehelp import lines_df
 from tidewatch.operators import features as FE
 from tidewatch.operators import parsing as P
 from tidewatch.sources.tables import distinct_lines

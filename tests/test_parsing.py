@@ -3,7 +3,7 @@
 import datetime as dt
 
 import brute as B
-from conftest import line_rows, lines_df
+from linehelp import line_rows, lines_df
 from tidewatch.operators import parsing as P
 from tidewatch.sources.tables import distinct_lines
 
