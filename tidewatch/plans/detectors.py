@@ -27,7 +27,9 @@ from tidewatch.operators import evaluation as E
 from tidewatch.operators import features as FE
 from tidewatch.operators.iforest import IsolationForestModel, fit_isolation_forest
 from tidewatch.operators.stats import StandardScaler, holdout_flags, smallest_k
+from tidewatch.operators import parsing as P
 from tidewatch.plans.catalog import LogTables
+from tidewatch.sources import tables as TB
 from tidewatch.session import reuse, storage_dir, work_dir
 from tidewatch.sources import sinks
 
@@ -75,6 +77,9 @@ def run_web_detector(spark: SparkSession, root: str, out_dir: str | None) -> Dat
     windows, model = fit_web(spark, root)
     scored = reuse(score_web(windows, model))
     if out_dir:
+        tables = LogTables(spark, root)
+        lines = tables.raw_lines(TB.WEB_LINES)
+        sinks.write_table(P.parse_audit("web", lines, P.web_events(lines)), f"{out_dir}/parse_audit")
         sinks.write_table(windows, f"{out_dir}/window_features")
         model.save(spark, f"{out_dir}/model")
         sinks.write_table(scored, f"{out_dir}/scored_windows")
@@ -253,6 +258,7 @@ def ssh_detector(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "ssh_detector")
     if out:
         scored = reuse(scored)
+        sinks.write_table(LogTables(spark, root).ssh_windows(), f"{out}/window_features")
         model.save(spark, f"{out}/model")
         sinks.write_table(scored, f"{out}/evaluation")
         sinks.write_json_document(spark, _metrics(scored), f"{out}/metrics")
