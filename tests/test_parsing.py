@@ -67,7 +67,7 @@ def _rows(path, lines):
     return rows + [dict(rows[0])]  # a re-delivered copy
 
 
-def test_web_events_match_reference(spark):
+def test_web_events_match_plain_python(spark):
     rows = _rows("web/s/www0/access-20260409.log", WEB_LINES)
     got = {(r.file_path, r.line_no): r.asDict() for r in P.web_events(distinct_lines(lines_df(spark, rows))).collect()}
     want = {(r["file_path"], r["line_no"]): r for r in B.web_events(rows)}
@@ -80,7 +80,7 @@ def test_web_events_match_reference(spark):
         assert g["hour"].replace(tzinfo=dt.timezone.utc) == w["hour"]
 
 
-def test_auth_events_match_reference(spark):
+def test_auth_events_match_plain_python(spark):
     rows = _rows("auth/s/gw-1/auth.log.anon", AUTH_LINES)
     got = {(r.file_path, r.line_no): r.asDict() for r in
            P.ssh_auth_events(distinct_lines(lines_df(spark, rows))).collect()}
@@ -114,7 +114,7 @@ def test_honeypot_events_and_binding(spark):
     assert att[8].bound_ip == "10.8.0.1"
 
 
-def test_firewall_flows_match_reference(spark):
+def test_firewall_flows_match_plain_python(spark):
     rows = _rows("firewall/s/fw-export-000.csv", FIREWALL_LINES)
     got = {r.line_no: r.asDict() for r in P.firewall_flows(distinct_lines(lines_df(spark, rows))).collect()}
     want = {r["line_no"]: r for r in B.firewall_flows(rows)}

@@ -1,10 +1,11 @@
 """Exact order statistics, rank cuts and scalers without a single-partition sort.
 
-An exact quantile over a large column is found in three small jobs: an
+An exact quantile over a large column is found in a few small jobs: an
 approximate percentile brackets the wanted rank (rank error at most
-n / ACCURACY), one count finds how many rows lie below the bracket, and only
-the distinct values inside the bracket (with their counts) reach the driver.
-The driver never sees more than about 4 n / ACCURACY distinct values.
+n / ACCURACY), one pass counts the rows below and inside the bracket, a
+bracket holding too many rows is narrowed again, and only the distinct values
+inside the final bracket (with their counts) reach the driver, at most
+BRACKET_ROWS of them.
 """
 
 from __future__ import annotations

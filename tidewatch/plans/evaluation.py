@@ -1,4 +1,4 @@
-"""Jobs that judge the scorers from their prediction records."""
+"""Jobs that evaluate the scorers from their prediction records."""
 
 from __future__ import annotations
 
