@@ -54,3 +54,43 @@ def test_log_lines_from_a_start_time(spark, scratch):
     J.drain(out, f"{scratch}/sink", f"{scratch}/ckpt")
     got = spark.read.parquet(f"{scratch}/sink")
     assert got.count() == 20 and got.filter(F.col("file_mtime") < F.lit(start)).count() == 0
+
+
+def test_ssh_running_stream_equals_batch(spark, scratch):
+    from test_features import made_up_auth_rows
+    rows = made_up_auth_rows(240)
+    inbox = f"{scratch}/inbox"
+    _deliver(spark, rows[:100], inbox, "d1")
+    _deliver(spark, rows[100:160] + rows[:4], inbox, "d2")
+    sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
+    J.drain(J.ssh_running_stream(J.line_stream(spark, inbox, max_files_per_trigger=1)), sink, ckpt)
+    _deliver(spark, rows[160:], inbox, "d3")
+    J.drain(J.ssh_running_stream(J.line_stream(spark, inbox, max_files_per_trigger=1)), sink, ckpt)
+    got = {(r.file_path, r.line_no): r for r in spark.read.parquet(sink).collect()}
+    batch = spark.createDataFrame([(r["file_path"], r["line_no"], r["value"], r["file_mtime"]) for r in rows],
+                                  LINE_SCHEMA)
+    ev = P.ssh_auth_events(distinct_lines(batch), 2026, ("file_mtime",)) \
+          .selectExpr("*", "CAST(NULL AS STRING) AS password", "0 AS is_suspicious_command")
+    want = {(r.file_path, r.line_no): r for r in FE.ssh_running_features(ev).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for c in ["window_events", "failed_login_count", "unique_users", "source_port_count", "burst_score",
+                  "invalid_user_rate", "success_after_fail"]:
+            assert abs(getattr(got[k], c) - getattr(w, c)) < 1e-9, (k, c)
+
+
+def test_watermark_bounds_state_and_drops_late_requests(spark, scratch):
+    def line(i, t, host):
+        # made-up access-log line
+        return dict(file_path="web/s/www0/access.log", line_no=i, file_mtime=dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc),
+                    value=f'{host} - - [{t.strftime("%d/%b/%Y:%H:%M:%S +0000")}] "GET /x{i} HTTP/1.1" 200 10')
+    base = dt.datetime(2026, 4, 9, 10, tzinfo=dt.timezone.utc)
+    inbox, sink, ckpt = f"{scratch}/inbox", f"{scratch}/sink", f"{scratch}/ckpt"
+    _deliver(spark, [line(1, base, "a"), line(2, base + dt.timedelta(minutes=5), "a")], inbox, "d1")
+    _deliver(spark, [line(3, base + dt.timedelta(hours=5), "b")], inbox, "d2")
+    _deliver(spark, [line(4, base + dt.timedelta(minutes=10), "a"), line(5, base + dt.timedelta(hours=5, minutes=1), "b")],
+             inbox, "d3")
+    stream = J.web_running_stream(J.line_stream(spark, inbox, max_files_per_trigger=1), watermark="1 hour")
+    J.drain(stream, sink, ckpt)
+    got = {r.line_no: r.window_events for r in spark.read.parquet(sink).collect()}
+    assert got == {1: 1, 2: 2, 3: 1, 5: 2}  # line 4 arrived after its hour fell behind the watermark

@@ -106,12 +106,12 @@ def web_running_stream(lines: DataFrame, watermark: str | None = None) -> DataFr
     ev = P.web_events(distinct_stream(lines), ("file_mtime",))
     ev = ev.select(*KEYS, "host", "hour", "url", "status", "method", "bytes", "time",
                    F.unix_micros("hour").alias("hour_us"), F.unix_micros("file_mtime").alias("mtime_us"))
-    timeout = GroupStateTimeout.NoTimeout
+    timeout, update = GroupStateTimeout.NoTimeout, ST.web_window_update
     if watermark:
         ev = ev.withWatermark("time", watermark)
-        timeout = GroupStateTimeout.EventTimeTimeout
+        timeout, update = GroupStateTimeout.EventTimeTimeout, ST.bounded_web_window_update
     out = ev.groupBy("host", "hour_us").applyInPandasWithState(
-        ST.web_window_update, ST.WEB_OUT, ST.WEB_STATE, "append", timeout)
+        update, ST.WEB_OUT, ST.WEB_STATE, "append", timeout)
     c = F.col
     return out.select(
         *KEYS, "host", F.timestamp_micros("hour_us").alias("hour"), "url", "status", "method", "bytes",
@@ -138,12 +138,12 @@ def ssh_running_stream(lines: DataFrame, watermark: str | None = None) -> DataFr
         F.lit(None).cast("string").alias("password"), F.lit(0).alias("is_suspicious_command"),
         F.unix_micros("window_start").alias("window_us"), F.unix_micros("timestamp").alias("ts_us"),
         F.unix_micros("file_mtime").alias("mtime_us"))
-    timeout = GroupStateTimeout.NoTimeout
+    timeout, update = GroupStateTimeout.NoTimeout, ST.ssh_window_update
     if watermark:
         ev = ev.withWatermark("timestamp", watermark)
-        timeout = GroupStateTimeout.EventTimeTimeout
+        timeout, update = GroupStateTimeout.EventTimeTimeout, ST.bounded_ssh_window_update
     out = ev.groupBy("source_ip", "window_us").applyInPandasWithState(
-        ST.ssh_window_update, ST.SSH_OUT, ST.SSH_STATE, "append", timeout)
+        update, ST.SSH_OUT, ST.SSH_STATE, "append", timeout)
     c = F.col
     return out.select(
         *KEYS, "source_ip", F.timestamp_micros("window_us").alias("window_start"), "sensor_ip", "source_port",
