@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,18 +65,35 @@ def distinct_stream(lines: DataFrame, horizon: str | None = None) -> DataFrame:
     return lines.dropDuplicates(KEYS)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start queries with ``n`` state partitions (default: twice the cluster's cores).
+
+    A stateful query keeps the partition count it started with in its
+    checkpoint, so the session setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n or 2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def drain(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
-          partition_by: list[str] | None = None, available_now: bool = True):
+          partition_by: list[str] | None = None, available_now: bool = True, partitions: int | None = None):
     """Append a stream to a file sink with a checkpoint; with ``available_now``, run until drained."""
     writer = df.writeStream.format(fmt).option("path", sink).option("checkpointLocation", checkpoint) \
                .outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+    with state_partitions(df.sparkSession, partitions):
+        if available_now:
+            query = writer.trigger(availableNow=True).start()
+            query.awaitTermination()
+            return query
+        return writer.start()
 
 
 # ----------------------------------------------------------- log lines (X1)
