@@ -27,7 +27,7 @@ from tidewatch.operators import parsing as P
 from tidewatch.operators import rules as R
 from tidewatch.operators.iforest import IsolationForestModel
 from tidewatch.sources import scores as S
-from tidewatch.sources.tables import LINE_SCHEMA
+from tidewatch.sources.tables import LINE_SCHEMA, distinct_lines
 from tidewatch.streaming import state as ST
 
 KEYS = ["file_path", "line_no"]
@@ -261,3 +261,42 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's sinks and checkpoints under the shared storage folder."""
     from tidewatch.session import storage_dir
     return storage_dir(spark, f"streams/{name}/{uuid.uuid4().hex}")
+
+
+# ------------------------------------------------------------ batch replay
+def enriched_replay(firewall_lines: DataFrame, web_lines: DataFrame, auth_lines: DataFrame,
+                    models: dict[str, IsolationForestModel], rules: list[R.Rule]) -> DataFrame:
+    """The records the enriched live stream emits, computed in batch over whole line tables.
+
+    Web and SSH events are scored on their window's running features in
+    arrival order, exactly as the live state does; use it to backfill history
+    or to check a stream.
+    """
+    flows = P.firewall_flows(distinct_lines(firewall_lines))
+    fw = models["firewall"].transform(FE.firewall_inputs(flows, KEYS + ["action"])).select(
+        *KEYS, F.lit("firewall").alias("model"), "action",
+        F.col("source_port").cast("int").alias("source_port"),
+        F.col("destination_port").cast("int").alias("destination_port"),
+        F.col("bytes").cast("bigint").alias("bytes"), F.col("packets").cast("bigint").alias("packets"),
+        "elapsed_time_sec", "anomaly_score", "prediction", "is_anomaly",
+        L.risk_from_score(F.col("anomaly_score")).alias("risk_score"))
+
+    ev = P.web_events(distinct_lines(web_lines), ("file_mtime",))
+    run = FE.web_running_features(ev).join(ev.select(*KEYS, "url", "status", "method", "bytes"), KEYS)
+    web = models["web"].transform(run).select(
+        *KEYS, F.lit("web").alias("model"), "host", "hour", "url", "status", F.col("method").alias("http_method"),
+        L.web_status_label(F.col("status")).alias("status_label"), F.col("bytes").alias("response_bytes"),
+        "window_events", "anomaly_score", "is_anomaly", L.risk_from_score(F.col("anomaly_score")).alias("risk_score"))
+
+    auth = P.ssh_auth_events(distinct_lines(auth_lines), 2026, ("file_mtime",)) \
+            .withColumn("password", F.lit(None).cast("string")).withColumn("is_suspicious_command", F.lit(0))
+    srun = FE.ssh_running_features(auth).join(
+        auth.select(*KEYS, "sensor_ip", "source_port", "username", "event_type"), KEYS)
+    ssh = models["ssh"].transform(srun).select(
+        *KEYS, F.lit("ssh").alias("model"), F.col("sensor_ip").alias("ssh_sensor"), "source_ip", "source_port",
+        "username", "event_type", L.ssh_status_label(F.col("event_type")).alias("status_label"), "window_start",
+        "window_events", "anomaly_score", "is_anomaly", L.risk_from_score(F.col("anomaly_score")).alias("risk_score"))
+
+    return (enrich(fw, FIREWALL_FIELDS, rules)
+            .unionByName(enrich(web, WEB_FIELDS, rules))
+            .unionByName(enrich(ssh, SSH_FIELDS, rules)))
