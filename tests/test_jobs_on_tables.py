@@ -133,3 +133,35 @@ def test_credential_spray_and_alert_agreement(spark, root):
         a["both" if d and s else "detector_only" if d else "rules_only" if s else "neither"] += 1
     _check([r.asDict() for r in alert_rule_agreement(spark, root).collect()], list(agg.values()), ["model"],
            ["records", "both", "detector_only", "rules_only", "neither"])
+
+
+def test_approximate_queries_within_their_bounds(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    from pyspark.sql import functions as F
+    from tidewatch.functions.text import utc_day
+    from tidewatch.plans.catalog import LogTables
+    t = LogTables(spark, root)
+    exact = (t.raw_web().select(F.lit("web").alias("model_type"), "ts", F.col("client_ip").alias("a"))
+             .unionByName(t.raw_ssh().select(F.lit("ssh").alias("model_type"), "ts", F.col("source_ip").alias("a")))
+             .filter(F.col("ts").isNotNull() & F.col("a").isNotNull())
+             .groupBy("model_type", utc_day(F.col("ts")).alias("day"))
+             .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("a").alias("sources")))
+    want = {(r.model_type, r.day): (r.records, r.sources) for r in exact.collect()}
+    got = {(r.model_type, r.day): (r.records, r.approx_sources) for r in
+           EVA.approx_daily_unique_sources(spark, root).collect()}
+    assert set(got) == set(want)
+    for k, (n, s) in want.items():
+        assert got[k][0] == n and abs(got[k][1] - s) <= 0.05 * s
+    recs = B.score_records(_lines(root, "score_lines"))
+    for r in EVA.approx_contamination_threshold(spark, root).collect():
+        vals = [x["anomaly_score"] for x in recs if x["model"] == r.model and x["anomaly_score"] is not None]
+        n = len(vals)
+        assert r.records == n and r.threshold in vals
+        at_or_below = sum(v <= r.threshold for v in vals)
+        assert abs(at_or_below - math.ceil((1 - r.contamination) * n)) <= max(1, 0.001 * n)
+        assert r.flagged == sum(v > r.threshold for v in vals)
+    for r in EVA.approx_score_quantiles(spark, root).collect():
+        vals = [x["anomaly_score"] for x in recs if x["model"] == r.model and x["anomaly_score"] is not None]
+        n = len(vals)
+        assert r.records == n and r.anomaly_q in vals
+        assert abs(sum(v <= r.anomaly_q for v in vals) - math.ceil(r.q * n)) <= 0.01 * n

@@ -272,14 +272,7 @@ def enriched_replay(firewall_lines: DataFrame, web_lines: DataFrame, auth_lines:
     arrival order, exactly as the live state does; use it to backfill history
     or to check a stream.
     """
-    flows = P.firewall_flows(distinct_lines(firewall_lines))
-    fw = models["firewall"].transform(FE.firewall_inputs(flows, KEYS + ["action"])).select(
-        *KEYS, F.lit("firewall").alias("model"), "action",
-        F.col("source_port").cast("int").alias("source_port"),
-        F.col("destination_port").cast("int").alias("destination_port"),
-        F.col("bytes").cast("bigint").alias("bytes"), F.col("packets").cast("bigint").alias("packets"),
-        "elapsed_time_sec", "anomaly_score", "prediction", "is_anomaly",
-        L.risk_from_score(F.col("anomaly_score")).alias("risk_score"))
+    fw = firewall_scores(firewall_lines, models["firewall"])  # stateless: the same on a batch frame
 
     ev = P.web_events(distinct_lines(web_lines), ("file_mtime",))
     run = FE.web_running_features(ev).join(ev.select(*KEYS, "url", "status", "method", "bytes"), KEYS)
