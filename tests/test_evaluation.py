@@ -5,6 +5,7 @@ import random
 import brute as B
 from pyspark.sql import functions as F
 from tidewatch.operators import evaluation as E
+from tidewatch.operators.stats import global_row_number
 
 
 def _lab(spark, pairs):
@@ -57,7 +58,7 @@ def test_global_row_number_and_running_totals(spark):
     rows = [(f"h{rng.randint(0, 9)}", i, round(rng.random(), 1)) for i in range(500)]
     df = spark.createDataFrame(rows, "host string, hour int, s double")
     order = [F.desc("s"), F.asc("host"), F.asc("hour")]
-    got = {(r.host, r.hour): r.rank for r in E.global_row_number(df, order, ranges=7).collect()}
+    got = {(r.host, r.hour): r.rank for r in global_row_number(df, order, ranges=7).collect()}
     want = {(h, t): i + 1 for i, (h, t, _) in enumerate(sorted(rows, key=lambda r: (-r[2], r[0], r[1])))}
     assert got == want
     counts = spark.createDataFrame([(float(i), i % 3) for i in range(50)], "score double, p long")

@@ -26,7 +26,7 @@ from tidewatch.functions import labels as L
 from tidewatch.operators import evaluation as E
 from tidewatch.operators import features as FE
 from tidewatch.operators.iforest import IsolationForestModel, fit_isolation_forest
-from tidewatch.operators.stats import StandardScaler, holdout_flags, smallest_k
+from tidewatch.operators.stats import StandardScaler, global_row_number, holdout_flags, smallest_k
 from tidewatch.operators import parsing as P
 from tidewatch.plans.catalog import LogTables
 from tidewatch.sources import tables as TB
@@ -96,7 +96,7 @@ def web_detector(spark: SparkSession, root: str) -> DataFrame:
 
 def _ranked(scored: DataFrame) -> DataFrame:
     order = [F.desc("anomaly_score"), F.asc("host"), F.asc("hour")]
-    return E.global_row_number(scored, order, "rank")
+    return global_row_number(scored, order, "rank")
 
 
 def ranked_anomalies(spark: SparkSession, root: str) -> DataFrame:
