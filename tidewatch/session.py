@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(app_name: str = "tidewatch", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session: UTC clock, adaptive execution, Arrow on.
+    """Create (or reuse) a session: UTC clock, adaptive execution, Arrow on, checkpoint files cleaned.
 
     Every job is written to be independent of the session time zone, but UTC
     keeps displayed timestamps equal to the stored instants.
@@ -23,6 +23,7 @@ def build_session(app_name: str = "tidewatch", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.showConsoleProgress", "false")
     )
     if shuffle_partitions:
