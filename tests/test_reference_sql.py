@@ -18,6 +18,12 @@ CASES = [
     (evaluation.alert_rate_health, reference_sql.ALERT_RATE_HEALTH_SQL, ["model"]),
     (reports.risk_bands, reference_sql.RISK_BANDS_SQL, ["band", "model"]),
     (reports.rule_hits_by_severity, reference_sql.RULE_HITS_BY_SEVERITY_SQL, ["level"]),
+    (reports.ports_by_action, reference_sql.PORTS_BY_ACTION_SQL, ["destination_port", "action"]),
+    (reports.prediction_mix, reference_sql.PREDICTION_MIX_SQL, ["model", "outcome"]),
+    (reports.average_risk, reference_sql.AVERAGE_RISK_SQL, ["model"]),
+    (reports.top_ssh_source_risk, reference_sql.TOP_SSH_SOURCE_RISK_SQL, ["source_ip"]),
+    (reports.rule_hits_by_rule, reference_sql.RULE_HITS_BY_RULE_SQL, ["rule_id"]),
+    (reports.hunt_events, reference_sql.HUNT_EVENTS_SQL, ["preset", "file_path", "line_no"]),
 ]
 
 
@@ -33,7 +39,7 @@ def _same(a, b):
     return _norm(a) == _norm(b)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_dir, scale, job, sql, key):
     root = os.path.join(data_dir, scale)

@@ -115,7 +115,10 @@ rec AS (
               THEN TRY_CAST(trim(json_extract_string(value, '$.risk_score')) AS DOUBLE) END AS risk_score,
          TRY_CAST(json_extract_string(value, '$.is_anomaly') AS BOOLEAN) AS is_anomaly,
          TRY_CAST(json_extract_string(value, '$.sigma_match') AS BOOLEAN) AS sigma_match,
-         TRY_CAST(json_extract(value, '$.sigma_rule_level') AS VARCHAR[]) AS levels
+         TRY_CAST(json_extract(value, '$.sigma_rule_level') AS VARCHAR[]) AS levels,
+         TRY_CAST(json_extract(value, '$.sigma_rule_id') AS VARCHAR[]) AS ids,
+         json_extract_string(value, '$.source_ip') AS source_ip,
+         TRY_CAST(trim(json_extract_string(value, '$.scored_at')) AS TIMESTAMPTZ) AS ts
   FROM lines WHERE json_valid(value) AND json_type(value) = 'OBJECT'
 )
 """
@@ -156,3 +159,60 @@ SELECT level, count(*) AS hits, CAST(row_number() OVER (ORDER BY count(*) DESC,
 FROM (SELECT coalesce(list_min(levels), 'unknown') AS level FROM rec WHERE sigma_match)
 GROUP BY level ORDER BY hits DESC, level LIMIT 8
 """
+
+# Top ten destination ports (as text) and the top eight actions within each.
+PORTS_BY_ACTION_SQL = _FIREWALL_FLOWS + """,
+pairs AS (SELECT CAST(CAST(destination_port AS BIGINT) AS VARCHAR) AS destination_port, action, count(*) AS events
+          FROM flows GROUP BY ALL),
+parents AS (SELECT destination_port, row_number() OVER (ORDER BY sum(events) DESC, destination_port) AS port_rank
+            FROM pairs GROUP BY destination_port ORDER BY sum(events) DESC, destination_port LIMIT 10)
+SELECT destination_port, action, events, CAST(port_rank AS INTEGER) AS port_rank,
+       CAST(action_rank AS INTEGER) AS action_rank
+FROM (SELECT p.destination_port, p.action, p.events, t.port_rank,
+             row_number() OVER (PARTITION BY p.destination_port ORDER BY p.events DESC, p.action) AS action_rank
+      FROM pairs p JOIN parents t USING (destination_port))
+WHERE action_rank <= 8
+"""
+
+# Normal and Anomaly counts for the ten busiest models.
+PREDICTION_MIX_SQL = _SCORES + """,
+top AS (SELECT coalesce(model, 'unknown') AS model, count(*) AS n,
+               count(*) FILTER (WHERE is_anomaly = false) AS normal, count(*) FILTER (WHERE is_anomaly) AS anomaly
+        FROM rec GROUP BY 1 ORDER BY n DESC, model LIMIT 10)
+SELECT model, 'Normal' AS outcome, normal AS predictions FROM top
+UNION ALL SELECT model, 'Anomaly', anomaly FROM top
+"""
+
+# Mean risk of the ten busiest models.
+AVERAGE_RISK_SQL = _SCORES + """
+SELECT coalesce(model, 'unknown') AS model, count(*) AS records, avg(risk_score) AS avg_risk
+FROM rec GROUP BY 1 ORDER BY records DESC, model LIMIT 10
+"""
+
+# Mean risk of the ten busiest SSH sources, ranked by that risk.
+TOP_SSH_SOURCE_RISK_SQL = _SCORES + """,
+busiest AS (SELECT coalesce(source_ip, 'unknown') AS source_ip, count(*) AS events, avg(risk_score) AS avg_risk
+            FROM rec WHERE model = 'ssh' GROUP BY 1 ORDER BY events DESC, source_ip LIMIT 10)
+SELECT source_ip, events, avg_risk,
+       CAST(row_number() OVER (ORDER BY avg_risk DESC NULLS LAST, source_ip) AS INTEGER) AS rank
+FROM busiest
+"""
+
+# Top twelve rule ids among matched records, each record counted by its smallest id.
+RULE_HITS_BY_RULE_SQL = _SCORES + """
+SELECT rule_id, count(*) AS hits, CAST(row_number() OVER (ORDER BY count(*) DESC, rule_id) AS INTEGER) AS rank
+FROM (SELECT coalesce(list_min(ids), 'unknown') AS rule_id FROM rec WHERE sigma_match)
+GROUP BY rule_id ORDER BY hits DESC, rule_id LIMIT 12
+"""
+
+# Preset searches over the fourteen days before 2026-04-20 00:00 UTC.
+HUNT_EVENTS_SQL = _SCORES + """,
+rng AS (SELECT * FROM rec
+        WHERE ts BETWEEN TIMESTAMPTZ '2026-04-06 00:00:00+00' AND TIMESTAMPTZ '2026-04-20 00:00:00+00')
+SELECT 'anomalies' AS preset, file_path, line_no, ts, model FROM rng WHERE is_anomaly
+UNION ALL SELECT 'high_risk', file_path, line_no, ts, model FROM rng WHERE risk_score >= 0.55
+UNION ALL SELECT 'rule_hit', file_path, line_no, ts, model FROM rng WHERE sigma_match
+UNION ALL SELECT 'high_severity', file_path, line_no, ts, model FROM rng WHERE list_contains(levels, 'high')
+UNION ALL SELECT 'rule', file_path, line_no, ts, model FROM rng WHERE list_contains(ids, 'det-web-traversal')
+UNION ALL SELECT 'ssh_rule_hits', file_path, line_no, ts, model FROM rng WHERE model = 'ssh' AND sigma_match
+"""
