@@ -24,6 +24,12 @@ CASES = [
     (reports.top_ssh_source_risk, reference_sql.TOP_SSH_SOURCE_RISK_SQL, ["source_ip"]),
     (reports.rule_hits_by_rule, reference_sql.RULE_HITS_BY_RULE_SQL, ["rule_id"]),
     (reports.hunt_events, reference_sql.HUNT_EVENTS_SQL, ["preset", "file_path", "line_no"]),
+    (evaluation.confusion_matrix, reference_sql.CONFUSION_MATRIX_SQL, ["actual", "predicted"]),
+    (evaluation.roc_auc, reference_sql.ROC_AUC_SQL, []),
+    (evaluation.pr_auc, reference_sql.PR_AUC_SQL, []),
+    (evaluation.contamination_threshold, reference_sql.CONTAMINATION_THRESHOLD_SQL, ["model"]),
+    (evaluation.score_histogram, reference_sql.SCORE_HISTOGRAM_SQL, ["class", "bin"]),
+    (events.web_window_features, reference_sql.WEB_WINDOW_FEATURES_SQL, ["host", "hour"]),
 ]
 
 

@@ -118,6 +118,7 @@ rec AS (
          TRY_CAST(json_extract(value, '$.sigma_rule_level') AS VARCHAR[]) AS levels,
          TRY_CAST(json_extract(value, '$.sigma_rule_id') AS VARCHAR[]) AS ids,
          json_extract_string(value, '$.source_ip') AS source_ip,
+         json_extract_string(value, '$.action') AS action,
          TRY_CAST(trim(json_extract_string(value, '$.scored_at')) AS TIMESTAMPTZ) AS ts
   FROM lines WHERE json_valid(value) AND json_type(value) = 'OBJECT'
 )
@@ -216,3 +217,100 @@ UNION ALL SELECT 'high_severity', file_path, line_no, ts, model FROM rng WHERE l
 UNION ALL SELECT 'rule', file_path, line_no, ts, model FROM rng WHERE list_contains(ids, 'det-web-traversal')
 UNION ALL SELECT 'ssh_rule_hits', file_path, line_no, ts, model FROM rng WHERE model = 'ssh' AND sigma_match
 """
+
+_FIREWALL_EVALUATED = _SCORES + """,
+ev AS (SELECT anomaly_score, action IS DISTINCT FROM 'allow' AS pos, coalesce(is_anomaly, false) AS pred
+       FROM rec WHERE model = 'firewall' AND anomaly_score IS NOT NULL)
+"""
+
+# Actual against predicted class for the firewall scorer, all four cells.
+CONFUSION_MATRIX_SQL = _FIREWALL_EVALUATED + """
+SELECT a.actual, p.predicted,
+       (SELECT count(*) FROM ev WHERE pos = (a.actual = 'anomalous') AND pred = (p.predicted = 'anomalous')) AS records
+FROM (VALUES ('normal'), ('anomalous')) a(actual), (VALUES ('normal'), ('anomalous')) p(predicted)
+"""
+
+# Area under the firewall ROC curve: P(score of an anomaly > score of a normal record), ties one half.
+ROC_AUC_SQL = _FIREWALL_EVALUATED + """,
+c AS (SELECT anomaly_score AS s, count(*) FILTER (WHERE pos) AS p, count(*) FILTER (WHERE NOT pos) AS q
+      FROM ev GROUP BY 1),
+cum AS (SELECT q, p, coalesce(sum(p) OVER (ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS above FROM c)
+SELECT CASE WHEN (SELECT sum(p) FROM c) > 0 AND (SELECT sum(q) FROM c) > 0
+            THEN sum(q * (above + p / 2.0)) / ((SELECT sum(p) FROM c) * (SELECT sum(q) FROM c)) END AS roc_auc
+FROM cum
+"""
+
+# Trapezoid area under the firewall precision-recall curve from (0, 1) down to full recall.
+PR_AUC_SQL = _FIREWALL_EVALUATED + """,
+c AS (SELECT anomaly_score AS s, count(*) FILTER (WHERE pos) AS p, count(*) AS a FROM ev GROUP BY 1),
+cum AS (SELECT s, p, a, sum(p) OVER (ORDER BY s DESC) AS cp, sum(a) OVER (ORDER BY s DESC) AS ca FROM c),
+tot AS (SELECT sum(p) AS P FROM c)
+SELECT CASE WHEN tot.P > 0 THEN sum((cum.p / tot.P) * (cum.cp / cum.ca +
+            CASE WHEN cum.ca - cum.a > 0 THEN (cum.cp - cum.p) / (cum.ca - cum.a) ELSE 1.0 END) / 2) END AS pr_auc
+FROM cum, tot
+WHERE cum.s >= (SELECT max(s) FROM cum, tot WHERE cum.cp >= tot.P)
+GROUP BY tot.P
+"""
+
+# Per detector: the interpolated (1 - contamination) quantile of its scores and how many lie above it.
+CONTAMINATION_THRESHOLD_SQL = _SCORES + """,
+t AS (
+  SELECT 'firewall' AS model, 0.35 AS contamination, count(*) AS records, quantile_cont(anomaly_score, 0.65) AS threshold
+  FROM rec WHERE model = 'firewall' AND anomaly_score IS NOT NULL
+  UNION ALL
+  SELECT 'web', 0.05, count(*), quantile_cont(anomaly_score, 0.95)
+  FROM rec WHERE model = 'web' AND anomaly_score IS NOT NULL
+  UNION ALL
+  SELECT 'ssh', 0.12, count(*), quantile_cont(anomaly_score, 0.88)
+  FROM rec WHERE model = 'ssh' AND anomaly_score IS NOT NULL
+)
+SELECT t.model, CAST(t.contamination AS DOUBLE) AS contamination, t.records, t.threshold,
+       (SELECT count(*) FROM rec WHERE rec.model = t.model AND rec.anomaly_score > t.threshold) AS flagged
+FROM t WHERE t.records > 0
+"""
+
+# 45 equal bins of firewall anomaly scores per actual class, each over its own range.
+SCORE_HISTOGRAM_SQL = _FIREWALL_EVALUATED + """,
+k AS (SELECT CASE WHEN pos THEN 'anomalous' ELSE 'normal' END AS class, anomaly_score AS v FROM ev),
+r AS (SELECT class, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS a,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS b FROM k GROUP BY class),
+b AS (SELECT class, a, (b - a) / 45 AS w, CAST(i AS INTEGER) AS bin FROM r, range(1, 46) t(i)),
+h AS (SELECT k.class, CAST(least(greatest(floor((k.v - r.a) / ((r.b - r.a) / 45)) + 1, 1), 45) AS INTEGER) AS bin,
+             count(*) AS records
+      FROM k JOIN r USING (class) GROUP BY ALL)
+SELECT b.class, b.bin, b.a + (b.bin - 1) * b.w AS bin_start, b.a + b.bin * b.w AS bin_end,
+       coalesce(h.records, 0) AS records
+FROM b LEFT JOIN h USING (class, bin)
+"""
+
+_WEB_EVENTS = rf"""
+WITH lines AS (SELECT DISTINCT file_path, line_no, trim(value, '{_WS}') AS t FROM web_access_lines),
+m AS (
+  SELECT file_path, line_no,
+         regexp_extract(t, '^(\S+) - - \[([^\]]+)\] "(\S+) (\S+) \S+" (\d{{3}}) (\S+)',
+                        ['host', 'time', 'method', 'url', 'status', 'bytes']) AS g
+  FROM lines WHERE regexp_matches(t, '^\S+ - - \[[^\]]+\] "\S+ \S+ \S+" \d{{3}} \S+')
+),
+ev AS (
+  SELECT file_path, line_no, g.host AS host, try_strptime(g.time, '%d/%b/%Y:%H:%M:%S %z') AS time, g.method AS method,
+         g.url AS url, CAST(g.status AS INTEGER) AS status,
+         CASE WHEN g.bytes = '-' THEN 0 WHEN regexp_full_match(g.bytes, '\d+') THEN TRY_CAST(g.bytes AS BIGINT) END
+           AS bytes
+  FROM m
+),
+req AS (SELECT *, time_bucket(INTERVAL 1 HOUR, time) AS hour FROM ev WHERE time IS NOT NULL AND bytes IS NOT NULL)
+"""
+
+# Per host and UTC hour: the thirteen web model inputs plus status_200 and get_rate.
+WEB_WINDOW_FEATURES_SQL = _WEB_EVENTS + """
+SELECT host, hour, count(*) AS request_count, count(DISTINCT url) AS unique_urls, avg(bytes) AS avg_bytes,
+       sum(bytes) AS total_bytes, count(*) FILTER (WHERE status >= 400) / count(*) AS error_rate,
+       count(*) FILTER (WHERE status = 404) AS status_404, count(*) FILTER (WHERE status = 500) AS status_500,
+       count(*) FILTER (WHERE method = 'POST') / count(*) AS post_rate,
+       count(DISTINCT url) / greatest(count(*), 1) AS url_diversity, sum(bytes) / greatest(count(*), 1) AS bytes_per_req,
+       count(*) FILTER (WHERE status = 404) / greatest(count(*) FILTER (WHERE status = 200), 1) AS error_to_ok_ratio,
+       max(bytes) AS max_bytes, count(*) FILTER (WHERE bytes > 50000) AS large_req_count,
+       count(*) FILTER (WHERE status = 200) AS status_200, count(*) FILTER (WHERE method = 'GET') / count(*) AS get_rate
+FROM req GROUP BY host, hour
+"""
