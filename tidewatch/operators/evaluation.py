@@ -21,10 +21,10 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], desce
 
     ``order_col`` must be unique per row (e.g. one row per distinct score).
     """
-    spark = df.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ranged = df.repartitionByRange(ranges, key).withColumn("_range", F.spark_partition_id())
+    # without an explicit count, adaptive execution may merge adjacent ranges, which keeps them in order
+    ranged = (df.repartitionByRange(ranges, key) if ranges else df.repartitionByRange(key)) \
+        .withColumn("_range", F.spark_partition_id())
     local = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_local = ranged.select("*", *[F.sum(c).over(local).alias(f"_loc_{c}") for c in sum_cols])
     totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])

@@ -117,9 +117,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     and offset by the row counts of the ranges before them (one small row per
     range).
     """
-    spark = df.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    # without an explicit count, adaptive execution may merge adjacent ranges, which keeps them in order
+    ranged = (df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)) \
+        .withColumn("_range", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -151,7 +151,7 @@ def holdout_flags(df: DataFrame, keys: Sequence[str], fraction: float, seed: int
     near = hashed.filter((F.col("_h").cast("double") >= F.lit(cut)) & (F.col("_h").cast("double") <= F.lit(cut)))
     below = hashed.filter(F.col("_h").cast("double") < F.lit(cut)).count()
     need = k - below
-    ranked = global_row_number(near, [F.col("_h").asc(), *[F.col(k).asc() for k in keys]], "_tie")
+    ranked = global_row_number(near, [F.col("_h").asc(), *[F.col(k).asc() for k in keys]], "_tie", ranges=1)
     chosen = ranked.filter(F.col("_tie") <= need).select(*keys, F.lit(True).alias("_pick"))
     flagged = hashed.join(chosen, list(keys), "left")
     held = (F.col("_h").cast("double") < F.lit(cut)) | F.coalesce(F.col("_pick"), F.lit(False))
