@@ -10,15 +10,15 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewatch.llm.arrow import Words, add_columns, expand
 
@@ -137,16 +137,10 @@ def spread(values: np.ndarray, sizes: np.ndarray, picks: np.ndarray, groups: np.
     return values[expand(starts[picks], taken)], np.diff(total[ends])
 
 
-@lru_cache(maxsize=2)
-def shipped_vocabulary(name: str) -> Vocabulary:
-    with open(SparkFiles.get(name), encoding="utf-8") as file:
-        return Vocabulary(file.read())
-
-
-def ship(spark: SparkSession, path: str) -> str:
-    """Send a vocabulary file to all executors; returns the name they find it under."""
-    spark.sparkContext.addFile(path)
-    return os.path.basename(path)
+def share(spark: SparkSession, path: str) -> Broadcast:
+    """Send a vocabulary, whose size is fixed, to all executors."""
+    with open(path, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(Vocabulary(file.read()))
 
 
 def encode(documents: DataFrame, vocabulary: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -155,8 +149,8 @@ def encode(documents: DataFrame, vocabulary: str, text: str = "text", keep: list
     ``vocabulary`` is the path of a vocabulary file on the machine that runs
     this. Strings of special tokens in a text become those tokens.
     """
-    name = ship(documents.sparkSession, vocabulary)
-    return add_columns(documents, text, "ids array<int>", lambda texts: [shipped_vocabulary(name).encode(texts)], keep)
+    sent = share(documents.sparkSession, vocabulary)
+    return add_columns(documents, text, "ids array<int>", lambda texts: [sent.value.encode(texts)], keep)
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
@@ -165,11 +159,12 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
     The format has no decoding rule of its own, so this is its plain
     decoding; a null list gives an empty text.
     """
-    name = ship(encoded.sparkSession, vocabulary)
-    schema = f"{encoded.drop('decoded')._jdf.schema().toDDL()}, decoded string"
+    sent = share(encoded.sparkSession, vocabulary)
+    encoded = encoded.drop("decoded")
+    schema = StructType([*encoded.schema, StructField("decoded", StringType())])
 
     def run(batches):
-        tokens = pa.array(shipped_vocabulary(name).tokens)
+        tokens = pa.array(sent.value.tokens)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
@@ -180,7 +175,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pc.binary_join(words, " ")], names=[*part.schema.names, "decoded"])
 
-    return encoded.drop("decoded").mapInArrow(run, schema)
+    return encoded.mapInArrow(run, schema)
 
 
 def token_digests(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
