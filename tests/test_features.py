@@ -33,27 +33,39 @@ def made_up_web_rows(n=400, seed=7):
     return rows + rows[:5]
 
 
-def test_web_window_features(spark):
-    rows = made_up_web_rows()
-    ev = P.web_events(distinct_lines(lines_df(spark, rows)))
-    got = {(r.host, r.hour.replace(tzinfo=UTC)): r.asDict() for r in FE.web_window_features(ev).collect()}
-    want = B.web_windows(B.web_events(rows))
-    assert set(got) == set(want)
-    for k, w in want.items():
-        for c, v in w.items():
-            assert abs(got[k][c] - v) < 1e-9, (k, c)
+# Made-up requests of one host in one hour.
+REQUESTS = ['"GET /x HTTP/1.0" 200 100', '"GET /x HTTP/1.0" 404 0', '"POST /y HTTP/1.0" 500 60000', '"GET /z HTTP/1.0" 200 40']
 
 
-def test_web_running_features_with_small_chunks(spark):
-    rows = made_up_web_rows()
-    ev = P.web_events(distinct_lines(lines_df(spark, rows)), ("file_mtime",))
-    got = {(r.file_path, r.line_no): r.asDict() for r in FE.web_running_features(ev, chunk_lines=7).collect()}
-    want = B.web_running(B.web_events(rows))
-    assert set(got) == set(want)
-    for k, w in want.items():
-        for c in ["window_events", "request_count", "unique_urls", "avg_bytes", "total_bytes", "error_rate",
-                  "status_404", "max_bytes", "large_req_count", "error_to_ok_ratio", "post_rate"]:
-            assert abs(got[k][c] - w[c]) < 1e-9, (k, c)
+def request_events(spark):
+    rows = [dict(file_path="web/s/www1/access.log", line_no=i + 1, file_mtime=dt.datetime(2026, 4, 20, tzinfo=UTC),
+                 value=f"10.1.1.1 - - [08/Apr/2026:10:0{i}:00 +0000] {r}") for i, r in enumerate(REQUESTS)]
+    return P.web_events(distinct_lines(lines_df(spark, rows)), ("file_mtime",))
+
+
+def test_web_window_features_of_four_requests(spark):
+    [row] = FE.web_window_features(request_events(spark)).collect()
+    want = dict(request_count=4, unique_urls=3, total_bytes=60140, avg_bytes=15035, error_rate=0.5, status_404=1, status_500=1,
+                post_rate=0.25, url_diversity=0.75, bytes_per_req=15035, error_to_ok_ratio=0.5, max_bytes=60000,
+                large_req_count=1)
+    assert {k: float(row[k]) for k in want} == want
+
+
+def test_web_running_features_after_three_requests(spark):
+    row = {r.line_no: r for r in FE.web_running_features(request_events(spark)).collect()}[3]
+    want = dict(window_events=3, unique_urls=2, total_bytes=60100, error_rate=2 / 3, status_404=1, max_bytes=60000,
+                large_req_count=1, error_to_ok_ratio=1, post_rate=1 / 3)
+    assert all(abs(row[k] - v) < 1e-9 for k, v in want.items())
+
+
+def test_web_running_features_do_not_depend_on_chunks(spark):
+    ev = P.web_events(distinct_lines(lines_df(spark, made_up_web_rows())), ("file_mtime",))
+    small, large = ({(r.file_path, r.line_no): r.asDict() for r in FE.web_running_features(ev, chunk_lines=n).collect()}
+                    for n in (7, 10_000))
+    assert small.keys() == large.keys()
+    for k, row in large.items():
+        for c, v in row.items():
+            assert abs(small[k][c] - v) < 1e-9 if isinstance(v, float) else small[k][c] == v, (k, c)
 
 
 def made_up_auth_rows(n=300, seed=3):

@@ -100,12 +100,17 @@ def test_honeypot_events_and_binding(spark):
     rows = _rows("honeypot/s/hp-1/kippo.log.anon", HONEYPOT_LINES)
     df = distinct_lines(lines_df(spark, rows))
     got = {r.line_no: r.asDict() for r in P.honeypot_events(df).collect()}
-    want = {r["line_no"]: r for r in B.honeypot_events(rows)}
-    assert set(got) == set(want) == {1, 2, 3, 4, 5, 7, 8}
-    for k, w in want.items():
-        for c in ("source_ip", "source_port", "event_type", "username", "password", "command",
-                  "is_suspicious_command", "sensor_ip"):
-            assert got[k][c] == w[c], (k, c)
+    columns = ("source_ip", "source_port", "event_type", "username", "password", "command", "is_suspicious_command")
+    assert {k: tuple(r[c] for c in columns) for k, r in got.items()} == {
+        1: ("10.9.0.1", 4000, "connection", None, None, None, 0),
+        2: ("10.9.0.1", 4000, "failed_login", "root", "toor", None, 0),
+        3: ("10.9.0.1", 4000, "accepted_login", "root", "a/b", None, 0),
+        4: ("10.9.0.1", 4000, "command", None, None, "wget http://x/y", 1),
+        5: ("10.9.9.9", None, "command", None, None, "ls", 0),
+        7: ("10.8.0.1", 5000, "connection", None, None, None, 0),
+        8: ("10.8.0.1", 5000, "command", None, None, "echo hi", 0),
+    }
+    assert {r["sensor_ip"] for r in got.values()} == {"hp-1"}
     assert got[8]["source_ip"] == "10.8.0.1"  # rebound by the second connection of session 1
     assert got[3]["password"] == "a/b"
     att = {r.line_no: r for r in P.session_attribution(df).collect()}
@@ -114,6 +119,15 @@ def test_honeypot_events_and_binding(spark):
     assert att[8].bound_ip == "10.8.0.1"
 
 
+def test_honeypot_session_summary(spark, scratch):
+    from tidewatch.plans.events import honeypot_session_summary
+    lines_df(spark, _rows("honeypot/s/hp-1/kippo.log.anon", HONEYPOT_LINES)).write.parquet(f"{scratch}/honeypot_lines.parquet")
+    rows = {r.connection_line: r for r in honeypot_session_summary(spark, scratch).collect()}
+    columns = ("source_ip", "source_port", "login_attempts", "succeeded", "distinct_passwords", "commands", "suspicious_commands")
+    assert {k: tuple(r[c] for c in columns) for k, r in rows.items()} == {
+        1: ("10.9.0.1", 4000, 2, True, 2, 1, 1), 7: ("10.8.0.1", 5000, 0, False, 0, 1, 0)}
+
+
 def test_firewall_flows_match_plain_python(spark):
     rows = _rows("firewall/s/fw-export-000.csv", FIREWALL_LINES)
     got = {r.line_no: r.asDict() for r in P.firewall_flows(distinct_lines(lines_df(spark, rows))).collect()}

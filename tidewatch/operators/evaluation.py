@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.session import reuse
+
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], descending: bool = False,
                    ranges: int | None = None) -> DataFrame:
@@ -23,8 +25,9 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], desce
     """
     key = F.col(order_col).desc() if descending else F.col(order_col).asc()
     # without an explicit count, adaptive execution may merge adjacent ranges, which keeps them in order
-    ranged = (df.repartitionByRange(ranges, key) if ranges else df.repartitionByRange(key)) \
-        .withColumn("_range", F.spark_partition_id())
+    # The ranges are stored: planned twice, rows and offsets could come from different range bounds.
+    ranged = reuse((df.repartitionByRange(ranges, key) if ranges else df.repartitionByRange(key))
+                   .withColumn("_range", F.spark_partition_id()))
     local = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_local = ranged.select("*", *[F.sum(c).over(local).alias(f"_loc_{c}") for c in sum_cols])
     totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])

@@ -118,8 +118,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     range).
     """
     # without an explicit count, adaptive execution may merge adjacent ranges, which keeps them in order
-    ranged = (df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)) \
-        .withColumn("_range", F.spark_partition_id())
+    # The ranges are stored: planned twice, rows and offsets could come from different range bounds.
+    ranged = reuse((df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order))
+                   .withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

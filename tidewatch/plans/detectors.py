@@ -30,7 +30,7 @@ from tidewatch.operators.stats import StandardScaler, global_row_number, holdout
 from tidewatch.operators import parsing as P
 from tidewatch.plans.catalog import LogTables
 from tidewatch.sources import tables as TB
-from tidewatch.session import reuse, storage_dir, work_dir
+from tidewatch.session import reuse, storage_dir
 from tidewatch.sources import sinks
 
 SEED = 42
@@ -90,7 +90,7 @@ def run_web_detector(spark: SparkSession, root: str, out_dir: str | None) -> Dat
 
 def web_detector(spark: SparkSession, root: str) -> DataFrame:
     """Every host-hour scored by a 200-tree forest at 5% contamination, with its verdict."""
-    scored = run_web_detector(spark, root, work_dir(spark, "web_detector"))
+    scored = run_web_detector(spark, root, storage_dir(spark, "web_detector"))
     return scored.select("host", "hour", *FE.WEB_INPUTS, "anomaly_score", "is_anomaly", "verdict")
 
 
@@ -103,7 +103,7 @@ def ranked_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """All scored host-hours, most anomalous first; the flagged subset is also written."""
     windows, model = fit_web(spark, root)
     ranked = _ranked(score_web(windows, model)).select("rank", "host", "hour", "anomaly_score", "verdict")
-    out = work_dir(spark, "ranked_anomalies")
+    out = storage_dir(spark, "ranked_anomalies")
     if out:
         sinks.write_table(ranked, f"{out}/ranked")
         sinks.write_table(ranked.filter(F.col("verdict") == "ANOMALY"), f"{out}/flagged")
@@ -207,7 +207,7 @@ def firewall_detector(spark: SparkSession, root: str) -> DataFrame:
     ev, model = fit_firewall(spark, root)
     scored = model.transform(ev).select("file_path", "line_no", "true_label", "anomaly_score", "prediction",
                                         *FE.FIREWALL_INPUTS)
-    out = work_dir(spark, "firewall_detector")
+    out = storage_dir(spark, "firewall_detector")
     if out:
         scored = reuse(scored)
         model.save(spark, f"{out}/model")
@@ -255,7 +255,7 @@ def ssh_detector(spark: SparkSession, root: str) -> DataFrame:
     ev, model = fit_ssh(spark, root)
     scored = model.transform(ev).select("source_ip", "window_start", "true_label", "pseudo_reason",
                                         "anomaly_score", "prediction")
-    out = work_dir(spark, "ssh_detector")
+    out = storage_dir(spark, "ssh_detector")
     if out:
         scored = reuse(scored)
         sinks.write_table(LogTables(spark, root).ssh_windows(), f"{out}/window_features")
@@ -285,7 +285,7 @@ def detector_comparison(spark: SparkSession, root: str) -> DataFrame:
     ]
     out = spark.createDataFrame(rows, "model string, rows bigint, anomalous bigint, normal bigint, "
                                       "predicted_anomalies bigint, roc_auc double, pr_auc double")
-    target = work_dir(spark, "detector_comparison")
+    target = storage_dir(spark, "detector_comparison")
     if target:
         sinks.write_table(out, f"{target}/comparison")
         sinks.write_json_document(spark, {r[0]: dict(zip(["rows", "anomalous", "normal", "predicted_anomalies",

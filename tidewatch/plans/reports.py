@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tidewatch.functions.text import epoch_floor, utc_day
 from tidewatch.operators import parsing as P
 from tidewatch.operators import reports as RP
 from tidewatch.plans.catalog import LogTables
-from tidewatch.session import reuse, work_dir
+from tidewatch.session import reuse, storage_dir
 from tidewatch.sources import sinks
 from tidewatch.sources import tables as TB
 
@@ -83,17 +84,14 @@ def _partition_counts(raw: DataFrame, pred: DataFrame) -> DataFrame:
     return r.unionByName(p).select("event_category", "model_type", F.col("day").cast("date").alias("day"), "records")
 
 
-def write_daily_partitions(spark: SparkSession, root: str) -> DataFrame:
+def write_daily_partitions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Route raw records and predictions into day partitions per source; unknown models go nowhere.
 
-    The tables are written under the session's shared work folder when one is
-    configured; the result is one row per partition with its record count.
+    The tables are written to ``out``, by default a new folder under the
+    session's shared storage; the result is one row per partition with its
+    record count.
     """
-    out = work_dir(spark, "daily")
-    if out:
-        return write_daily_tables(spark, root, out)
-    raw, pred = daily_records(LogTables(spark, root))
-    return _partition_counts(raw, pred.withColumnRenamed("model", "model_type"))
+    return write_daily_tables(spark, root, out or storage_dir(spark, f"daily/{uuid.uuid4().hex}"))
 
 
 # ------------------------------------------------------------------ repairs
@@ -110,16 +108,20 @@ def recovered_status(message: Column) -> Column:
     return F.when(ok, token.try_cast("int"))
 
 
+def _unlabelled() -> Column:
+    return F.col("status_label").isNull() | (F.col("status_label") == "other")
+
+
 def repair_web_status(raw_web: DataFrame) -> DataFrame:
     """Raw web records labelled null or 'other', with the status recovered where possible."""
-    need = raw_web.filter(F.col("status_label").isNull() | (F.col("status_label") == "other"))
+    need = raw_web.filter(_unlabelled())
     code = F.coalesce(F.col("http_status"), recovered_status(F.col("message")))
     return need.withColumn("http_status", code).withColumn("status_label", L.web_status_label(F.col("http_status")))
 
 
 def repair_ssh_status(raw_ssh: DataFrame) -> DataFrame:
     """Raw SSH records labelled null or 'other', with the event type re-derived from the message."""
-    need = raw_ssh.filter(F.col("status_label").isNull() | (F.col("status_label") == "other"))
+    need = raw_ssh.filter(_unlabelled())
     m = F.col("message")
     derived = (F.when(m.contains("Accepted "), "accepted_login")
                .when(m.contains("Failed password for invalid user"), "failed_login_invalid")
@@ -132,23 +134,35 @@ def repair_ssh_status(raw_ssh: DataFrame) -> DataFrame:
     return need.withColumn("event_type", event).withColumn("status_label", L.ssh_status_label(F.col("event_type")))
 
 
-def _write_repaired(spark: SparkSession, repaired: DataFrame, name: str) -> None:
-    out = work_dir(spark, f"repaired/{name}")
-    if out:
-        sinks.write_partitioned(repaired.withColumn("day", utc_day(F.col("ts"))), out, ["day"])
+def repaired_days(raw: DataFrame, repaired: DataFrame) -> DataFrame:
+    """All records of the days that have a repaired record, the repaired ones in place of the originals."""
+    whole = raw.filter(~_unlabelled()).unionByName(repaired).withColumn("day", utc_day(F.col("ts")))
+    affected = repaired.select(utc_day(F.col("ts")).alias("_day")).distinct()
+    return whole.join(affected, F.col("day").eqNullSafe(F.col("_day")), "left_semi")
+
 
+def _write_repaired(spark: SparkSession, raw: DataFrame, repaired: DataFrame, name: str, out: str | None) -> None:
+    sinks.write_partitioned(repaired_days(raw, repaired),
+                            out or storage_dir(spark, f"repaired/{name}/{uuid.uuid4().hex}"), ["day"])
 
-def backfill_web_status(spark: SparkSession, root: str) -> DataFrame:
-    """Repair web raw records with a missing or 'other' label; affected days go to a new location."""
-    repaired = repair_web_status(LogTables(spark, root).raw_web())
-    _write_repaired(spark, repaired, "web")
+
+def backfill_web_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Repair web raw records with a missing or 'other' label; return them.
+
+    The affected days are written whole to ``out`` (a new folder by default),
+    ready to take the place of the old partitions.
+    """
+    raw = LogTables(spark, root).raw_web()
+    repaired = repair_web_status(raw)
+    _write_repaired(spark, raw, repaired, "web", out)
     return repaired.select("file_path", "line_no", "http_status", "status_label")
 
 
-def backfill_ssh_status(spark: SparkSession, root: str) -> DataFrame:
-    """Repair SSH raw records with a missing or 'other' label; affected days go to a new location."""
-    repaired = repair_ssh_status(LogTables(spark, root).raw_ssh())
-    _write_repaired(spark, repaired, "ssh")
+def backfill_ssh_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Repair SSH raw records with a missing or 'other' label; return them. Days are written as for web records."""
+    raw = LogTables(spark, root).raw_ssh()
+    repaired = repair_ssh_status(raw)
+    _write_repaired(spark, raw, repaired, "ssh", out)
     return repaired.select("file_path", "line_no", "event_type", "status_label")
 
 
@@ -359,10 +373,12 @@ def dashboard_panels(raw: DataFrame, predictions: DataFrame, start: dt.datetime,
 
 
 def monitoring_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """All fourteen panels over the whole collection period (2026-04-06 to 2026-04-20 UTC)."""
+    """All fourteen panels over every dated record, however old or new."""
     raw, pred = daily_records(LogTables(spark, root))
     # the fourteen panels all read these two tables: parse the logs once
     raw, pred = reuse(raw), reuse(pred)
-    start = dt.datetime(2026, 4, 5, tzinfo=dt.timezone.utc)
-    end = dt.datetime(2026, 4, 21, tzinfo=dt.timezone.utc)
+    first, last = raw.select("ts").union(pred.select("ts")).agg(
+        F.min("ts").cast("double"), F.max("ts").cast("double")).first()
+    start = dt.datetime.fromtimestamp(first or 0, dt.timezone.utc) - dt.timedelta(seconds=1)
+    end = dt.datetime.fromtimestamp(last or 0, dt.timezone.utc) + dt.timedelta(seconds=1)
     return dashboard_panels(raw, pred, start, end)

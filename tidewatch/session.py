@@ -39,16 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def work_dir(spark: SparkSession, name: str) -> str | None:
-    """A folder for job outputs under the shared checkpoint folder, or None when none is set."""
-    root = checkpoint_root(spark)
-    if not root:
-        return None
-    return f"{root.rstrip('/')}/tidewatch/{name}"
-
-
 def storage_dir(spark: SparkSession, name: str) -> str:
-    """A shared folder for saved models: the checkpoint folder, else the SQL warehouse."""
+    """A shared folder for job outputs and saved models: under the checkpoint folder, else the SQL warehouse."""
     root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/tidewatch/{name}"
 

@@ -99,9 +99,9 @@ def drain(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
 # ----------------------------------------------------------- log lines (X1)
 def log_lines(lines: DataFrame, from_start: bool = True, start_time: dt.datetime | None = None,
               horizon: str | None = None) -> DataFrame:
-    """Distinct delivered lines, all of them or only those of files modified at or after ``start_time``."""
-    if not from_start and start_time is not None:
-        lines = lines.filter(F.col("file_mtime") >= F.lit(start_time))
+    """Distinct delivered lines, all of them or only those of files modified at or after ``start_time`` (now, if not given)."""
+    if not from_start:
+        lines = lines.filter(F.col("file_mtime") >= F.lit(start_time or dt.datetime.now(dt.timezone.utc)))
     return distinct_stream(lines, horizon).select("file_path", "line_no", "value", "file_mtime")
 
 
