@@ -174,7 +174,7 @@ def label_words(words: Words, toxic: np.ndarray, share: float = 0.03) -> np.ndar
     return chosen[features].any(axis=1) & toxic[owners]
 
 
-def fit(texts: list[str], toxic: list[bool], share: float = 0.1, passes: int = 6, rate: float = 0.5) -> ToxicityModel:
+def fit(texts: list[str], toxic: list[bool], share: float = 0.1, passes: int = 12, rate: float = 0.5) -> ToxicityModel:
     """Train on labelled documents; without both labels present every score is that of the common label.
 
     ``share`` is the part of all documents that is toxic, whatever the sample holds.
