@@ -149,8 +149,8 @@ def test_raw_normalisers_keep_every_line(spark):
     auth = distinct_lines(lines_df(spark, _rows("auth/s/gw-1/auth.log.anon", AUTH_LINES)))
     rs = {r.line_no: r for r in P.normalize_raw_ssh(auth).collect()}
     assert len(rs) == len(AUTH_LINES)
-    assert rs[4].event_type is None and rs[4].status_label == "other"  # no sshd[pid] header
+    assert rs[4].event_type == "other_ssh_event" and rs[4].status_label == "other"  # no sshd[pid] header
     assert rs[5].username == "x" and rs[5].event_type == "auth_failure"  # ruser= counts here
     assert rs[9].ts is None and rs[9].event_type == "connection_closed"
     assert rs[10].source_ip == "2001:db8::1" and rs[10].status_label == "failed"
-    assert rs[11].status_label == "other" and rs[11].event_type is None
+    assert rs[11].status_label == "other" and rs[11].event_type == "other_ssh_event"

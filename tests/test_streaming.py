@@ -94,3 +94,21 @@ def test_watermark_bounds_state_and_drops_late_requests(spark, scratch):
     J.drain(stream, sink, ckpt)
     got = {r.line_no: r.window_events for r in spark.read.parquet(sink).collect()}
     assert got == {1: 1, 2: 2, 3: 1, 5: 2}  # line 4 arrived after its hour fell behind the watermark
+
+
+def test_repeated_batch_leaves_the_panels_as_they_are(spark, data_dir, scratch):
+    from tidewatch.plans.catalog import LogTables
+    from tidewatch.plans.reports import daily_records
+    from tidewatch.plans.streams import refresh_panels
+    raw, predictions = daily_records(LogTables(spark, f"{data_dir}/sf0.001"))
+    raw.write.partitionBy("model_type", "day").parquet(f"{scratch}/raw_logs")
+    first, second = predictions.filter("line_no % 2 = 0"), predictions.filter("line_no % 2 = 1")
+
+    def panels():
+        return sorted(map(str, spark.read.parquet(f"{scratch}/panels").collect()))
+    trailing = dt.timedelta(days=1)
+    refresh_panels(first, 0, scratch, trailing)
+    refresh_panels(second, 1, scratch, trailing)
+    once = panels()
+    refresh_panels(second, 1, scratch, trailing)
+    assert panels() == once and len(once) > 10

@@ -9,7 +9,7 @@ hot group across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import labels as L
@@ -267,3 +267,37 @@ def ssh_running_features(events: DataFrame, chunk_lines: int = 8192) -> DataFram
         *ssh_ratio_columns(c("_conn"), c("_failed"), c("_authf"), c("_invalid"), c("_acc"), c("_cmds"),
                      c("_susp"), c("_users"), c("_pwds"), c("_ports"), c("_first"), c("_last")),
     )
+
+
+def logins_after_failures(events: DataFrame, seconds: int = 600, suspected_from: int = 8) -> DataFrame:
+    """Each accepted login with its source's failed logins in the ``seconds`` up to it, both ends included.
+
+    A failure counts from its own second until ``seconds`` later, and a user
+    name until then or until its next failure takes over. Both counts are
+    thus running sums of steps up and down along a source's time: no login
+    is paired with failures, and a busy source is split by hour.
+    """
+    at = F.unix_seconds("timestamp")
+    following = F.lead("_at").over(Window.partitionBy("source_ip", "username").orderBy("_at"))
+    tries = events.filter(F.col("event_type").isin("failed_login", "failed_login_invalid")) \
+                  .groupBy("source_ip", "username", at.alias("_at")).agg(F.count(F.lit(1)).alias("_n")) \
+                  .withColumn("_next", following)
+    end = F.col("_at") + seconds + 1
+    named = F.col("username").isNotNull().cast("bigint")
+
+    def step(when: Column, failures: Column, users: Column) -> Column:
+        return F.struct(when.alias("_at"), failures.cast("bigint").alias("_failures"), users.cast("bigint").alias("_users"))
+
+    steps = tries.select("source_ip", F.inline(F.array(
+        step(F.col("_at"), F.col("_n"), named),
+        step(end, -F.col("_n"), F.lit(0)),
+        step(F.least(end, F.col("_next")), F.lit(0), -named)))) \
+        .groupBy("source_ip", "_at").agg(F.sum("_failures").alias("_failures"), F.sum("_users").alias("_users"))
+    logins = events.filter(F.col("event_type") == "accepted_login").select(
+        "source_ip", at.alias("_at"), F.struct("file_path", "line_no", "timestamp", "username", "sensor_ip").alias("_login"))
+    timeline = steps.unionByName(logins, allowMissingColumns=True).withColumn("_is_login", F.col("_login").isNotNull())
+    counted = running_aggregates(timeline, ["source_ip"], ["_at", "_is_login"], F.floor(F.col("_at") / 3600), [
+        ("failures", "sum", F.coalesce("_failures", F.lit(0))), ("users_tried", "sum", F.coalesce("_users", F.lit(0)))])
+    return counted.filter("_is_login").select(
+        "_login.file_path", "_login.line_no", "_login.timestamp", "source_ip", "_login.username", "_login.sensor_ip",
+        "failures", "users_tried", (F.col("failures") >= suspected_from).alias("suspected"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions import labels as L
-from tidewatch.functions.text import IPV4, epoch_floor, extract, parent_folder, strip, wall_clock_utc
+from tidewatch.functions.text import IPV4, epoch_floor, extract, parent_folder, strip, utc_day, wall_clock_utc
 
 # ---------------------------------------------------------------- web access log
 # host, time, method, url, status, bytes; trailing referrer/agent allowed.
@@ -370,7 +370,7 @@ RAW_SSH_COLUMNS = ["file_path", "line_no", "ts", "ssh_sensor", "ssh_pid", "event
 
 
 def raw_ssh_event_type(rest: Column) -> Column:
-    """Event type of an sshd message as the ingest pipeline derives it."""
+    """Event type of an sshd message; anything else, also a line without the sshd header, is ``other_ssh_event``."""
     return (
         F.when(rest.startswith("Failed password"),
                F.when(rest.contains("invalid user"), "failed_login_invalid").otherwise("failed_login"))
@@ -379,7 +379,7 @@ def raw_ssh_event_type(rest: Column) -> Column:
         .when(rest.contains("authentication failure;"), "auth_failure")
         .when(rest.startswith("Did not receive identification string from "), "connection_scan")
         .when(rest.startswith("Connection closed by "), "connection_closed")
-        .when(rest.isNotNull(), "other_ssh_event")
+        .otherwise("other_ssh_event")
     )
 
 
@@ -456,3 +456,30 @@ def parse_audit(source: str, lines: DataFrame, parsed: DataFrame) -> DataFrame:
         F.coalesce("parsed", F.lit(0).cast("bigint")).alias("parsed"),
         (F.col("lines") - F.coalesce("parsed", F.lit(0).cast("bigint"))).alias("skipped"),
     )
+
+
+def parse_audit_by_day(source: str, lines: DataFrame, parsed: DataFrame, chunk_lines: int = 65536) -> DataFrame:
+    """Lines, parsed lines and skipped lines per UTC day.
+
+    ``parsed`` holds the ``day`` of each line that the parser kept. A skipped
+    line takes the day of the nearest parsed line before it in its file, else
+    of the first one after it, else of the file's modification time. A file
+    is worked on in chunks of ``chunk_lines`` lines, so its size is no limit.
+    """
+    from tidewatch.operators.running import running_last_struct
+
+    nothing = F.lit(None).cast("date")
+    marked = lines.select("file_path", "line_no", utc_day(F.col("file_mtime")).alias("_delivered"), nothing.alias("_day"),
+                          F.lit(0).alias("_parsed")) \
+        .unionByName(parsed.select("file_path", "line_no", nothing.alias("_delivered"), F.col("day").alias("_day"),
+                                   F.lit(1).alias("_parsed"))) \
+        .groupBy("file_path", "line_no").agg(F.max("_delivered").alias("_delivered"), F.max("_day").alias("_day"),
+                                             F.max("_parsed").alias("_parsed"))
+    dated = F.when(F.col("_day").isNotNull(), F.struct("line_no", "_day"))
+    before = running_last_struct(marked.withColumn("_dated", dated), ["file_path"], "line_no", "_dated", "_before",
+                                 F.floor(F.col("line_no") / chunk_lines))
+    firsts = parsed.groupBy("file_path").agg(F.min_by("day", "line_no").alias("_first"))
+    day = F.coalesce(F.col("_before._day"), F.col("_first"), F.col("_delivered"))
+    return before.join(firsts, "file_path", "left").groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("_parsed").alias("parsed")) \
+        .select(F.lit(source).alias("source"), "day", "lines", "parsed", (F.col("lines") - F.col("parsed")).alias("skipped"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import labels as L
+from tidewatch.functions.text import utc_day
 from tidewatch.operators import features as FE
 from tidewatch.operators import parsing as P
 from tidewatch.operators import rules as R
@@ -75,6 +76,25 @@ def parse_audit(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def parse_audit_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Lines kept and skipped per source and UTC day, to see when a collector or a parser began to fail."""
+    t = LogTables(spark, root)
+    web, auth, honeypot, firewall = (t.raw_lines(n) for n in (TB.WEB_LINES, TB.AUTH_LINES, TB.HONEYPOT_LINES,
+                                                              TB.FIREWALL_LINES))
+    delivered = firewall.select("file_path", "line_no", "file_mtime")
+    flows = P.firewall_flows(firewall).select("file_path", "line_no", F.lit(1).alias("parsed"))
+    by_delivery = delivered.withColumn("parsed", F.lit(0)).unionByName(flows, allowMissingColumns=True) \
+        .groupBy("file_path", "line_no").agg(F.max("file_mtime").alias("file_mtime"), F.max("parsed").alias("parsed")) \
+        .groupBy(utc_day(F.col("file_mtime")).alias("day")).agg(F.count(F.lit(1)).alias("lines"), F.sum("parsed").alias("parsed")) \
+        .select(F.lit("firewall").alias("source"), "day", "lines", "parsed", (F.col("lines") - F.col("parsed")).alias("skipped"))
+    found = [("web", web, P.web_events(web), "time"), ("auth", auth, P.ssh_auth_events(auth), "timestamp"),
+             ("honeypot", honeypot, t.honeypot_events(), "timestamp")]
+    out = by_delivery
+    for source, lines, parsed, time in found:
+        out = out.unionByName(P.parse_audit_by_day(source, lines, parsed.withColumn("day", utc_day(F.col(time)))))
+    return out
+
+
 def firewall_features(spark: SparkSession, root: str) -> DataFrame:
     """Each flow's nine model inputs."""
     return LogTables(spark, root).firewall_inputs().drop("action")
@@ -288,3 +308,37 @@ def credential_spray(spark: SparkSession, root: str) -> DataFrame:
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
+
+
+def ssh_break_ins(spark: SparkSession, root: str) -> DataFrame:
+    """Every accepted SSH login with the failures of its source in the ten minutes before; eight or more are suspect."""
+    return FE.logins_after_failures(LogTables(spark, root).auth_events(columns=[
+        "timestamp", "source_ip", "username", "sensor_ip", "event_type"]))
+
+
+def attacker_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One row per address with any sign of attack, over SSH windows, web windows and flagged predictions.
+
+    Each kind of evidence keeps its own count, so an address that attacks
+    through several channels stands out (``channels`` = 2). Evidence is
+    reduced to windows first, then added up per address with partial sums.
+    """
+    t = LogTables(spark, root)
+    c = F.col
+
+    def evidence(df: DataFrame, address: str, seen: str, channel: str, **counts: F.Column) -> DataFrame:
+        names = ("ssh_attack_windows", "web_error_windows", "probing_requests", "flagged_predictions")
+        return df.select(c(address).alias("address"), c(seen).alias("seen"), F.lit(channel).alias("channel"),
+                         *[counts.get(n, F.lit(0)).cast("bigint").alias(n) for n in names])
+
+    flagged = t.score_records().filter("is_anomaly")
+    found = evidence(t.ssh_windows().filter("pseudo_label = 1"), "source_ip", "window_start", "ssh", ssh_attack_windows=F.lit(1)) \
+        .unionByName(evidence(web_window_rule_hits(spark, root).filter("true_label = 1 OR probing_requests > 0"), "host", "hour",
+                              "web", web_error_windows=c("true_label") == 1, probing_requests=c("probing_requests"))) \
+        .unionByName(evidence(flagged.filter("model = 'ssh'"), "source_ip", "ts", "ssh", flagged_predictions=F.lit(1))) \
+        .unionByName(evidence(flagged.filter("model = 'web'"), "host", "ts", "web", flagged_predictions=F.lit(1)))
+    return found.filter("address IS NOT NULL").groupBy("address").agg(
+        F.sum("ssh_attack_windows").alias("ssh_attack_windows"), F.sum("web_error_windows").alias("web_error_windows"),
+        F.sum("probing_requests").alias("probing_requests"), F.sum("flagged_predictions").alias("flagged_predictions"),
+        (F.max((c("channel") == "ssh").cast("int")) + F.max((c("channel") == "web").cast("int"))).alias("channels"),
+        F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))

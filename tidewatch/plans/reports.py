@@ -197,6 +197,29 @@ def hunt_events(spark: SparkSession, root: str) -> DataFrame:
     return hunt(LogTables(spark, root).score_records(), HUNT_AS_OF, HUNT_LOOKBACK, HUNT_RULE_ID)
 
 
+def raw_hunt_presets() -> dict[str, Column]:
+    """Preset filters over raw records: failed web requests, unknown SSH users, refused firewall traffic."""
+    model, label = F.col("model_type"), F.col("status_label")
+    return {
+        "web_client_errors": (model == "web") & (label == "client_error"),
+        "web_server_errors": (model == "web") & (label == "server_error"),
+        "ssh_invalid_users": (model == "ssh") & (label == "invalid_user"),
+        "firewall_non_allow": (model == "firewall") & ~F.col("action").eqNullSafe("allow"),
+    }
+
+
+def hunt_raw(records: DataFrame, as_of: dt.datetime, lookback: dt.timedelta) -> DataFrame:
+    """Raw records inside [as_of - lookback, as_of] that a preset matches; one row per (preset, record)."""
+    tags = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in raw_hunt_presets().items()]))
+    return records.filter(F.col("ts").between(F.lit(as_of - lookback), F.lit(as_of))).select(
+        F.explode(tags).alias("preset"), "file_path", "line_no", "ts", "model_type", "message")
+
+
+def hunt_raw_logs(spark: SparkSession, root: str) -> DataFrame:
+    """A week of raw logs searched with the four preset filters, relative to an explicit time."""
+    return hunt_raw(raw_records(LogTables(spark, root)), HUNT_AS_OF, dt.timedelta(days=7))
+
+
 # -------------------------------------------------------------------- panels
 def top_terms(spark: SparkSession, root: str) -> DataFrame:
     """Top ten client addresses of the raw web records."""

@@ -106,9 +106,9 @@ def log_lines(lines: DataFrame, from_start: bool = True, start_time: dt.datetime
 
 
 # ---------------------------------------------------------- scoring (X2-X4)
-def firewall_scores(lines: DataFrame, model: IsolationForestModel) -> DataFrame:
-    """Each flow scored on its own."""
-    flows = P.firewall_flows(distinct_stream(lines))
+def firewall_scores(lines: DataFrame, model: IsolationForestModel, horizon: str | None = None) -> DataFrame:
+    """Each flow scored on its own; ``horizon`` as in :func:`distinct_stream`."""
+    flows = P.firewall_flows(distinct_stream(lines, horizon))
     scored = model.transform(FE.firewall_inputs(flows, KEYS + ["action"]))
     return scored.select(
         *KEYS, F.lit("firewall").alias("model"), "action",
@@ -119,9 +119,9 @@ def firewall_scores(lines: DataFrame, model: IsolationForestModel) -> DataFrame:
         L.risk_from_score(F.col("anomaly_score")).alias("risk_score"))
 
 
-def web_running_stream(lines: DataFrame, watermark: str | None = None) -> DataFrame:
+def web_running_stream(lines: DataFrame, watermark: str | None = None, horizon: str | None = None) -> DataFrame:
     """Each request with its host-hour's running features (keyed state per host-hour)."""
-    ev = P.web_events(distinct_stream(lines), ("file_mtime",))
+    ev = P.web_events(distinct_stream(lines, horizon), ("file_mtime",))
     ev = ev.select(*KEYS, "host", "hour", "url", "status", "method", "bytes", "time",
                    F.unix_micros("hour").alias("hour_us"), F.unix_micros("file_mtime").alias("mtime_us"))
     timeout, update = GroupStateTimeout.NoTimeout, ST.web_window_update
@@ -138,19 +138,20 @@ def web_running_stream(lines: DataFrame, watermark: str | None = None) -> DataFr
                         c("c_maxb"), c("c_large"), c("c_s200")))
 
 
-def web_scores(lines: DataFrame, model: IsolationForestModel, watermark: str | None = None) -> DataFrame:
+def web_scores(lines: DataFrame, model: IsolationForestModel, watermark: str | None = None,
+               horizon: str | None = None) -> DataFrame:
     """Each request scored on its host-hour so far."""
-    scored = model.transform(web_running_stream(lines, watermark))
+    scored = model.transform(web_running_stream(lines, watermark, horizon))
     return scored.select(
         *KEYS, F.lit("web").alias("model"), "host", "hour", "url", "status", F.col("method").alias("http_method"),
         L.web_status_label(F.col("status")).alias("status_label"), F.col("bytes").alias("response_bytes"),
-        "window_events", *FE.WEB_INPUTS, "anomaly_score", "is_anomaly",
+        "window_events", *FE.WEB_INPUTS, "anomaly_score", "prediction", "is_anomaly",
         L.risk_from_score(F.col("anomaly_score")).alias("risk_score"))
 
 
-def ssh_running_stream(lines: DataFrame, watermark: str | None = None) -> DataFrame:
+def ssh_running_stream(lines: DataFrame, watermark: str | None = None, horizon: str | None = None) -> DataFrame:
     """Each auth event with its source window's running features (keyed state per window)."""
-    ev = P.ssh_auth_events(distinct_stream(lines), 2026, ("file_mtime",))
+    ev = P.ssh_auth_events(distinct_stream(lines, horizon), 2026, ("file_mtime",))
     ev = FE.with_ssh_window(ev).select(
         *KEYS, "source_ip", "sensor_ip", "source_port", "username", "event_type", "timestamp",
         F.lit(None).cast("string").alias("password"), F.lit(0).alias("is_suspicious_command"),
@@ -171,13 +172,14 @@ def ssh_running_stream(lines: DataFrame, watermark: str | None = None) -> DataFr
                         F.timestamp_micros("c_first_us"), F.timestamp_micros("c_last_us")))
 
 
-def ssh_scores(lines: DataFrame, model: IsolationForestModel, watermark: str | None = None) -> DataFrame:
+def ssh_scores(lines: DataFrame, model: IsolationForestModel, watermark: str | None = None,
+               horizon: str | None = None) -> DataFrame:
     """Each auth event scored on its source window so far."""
-    scored = model.transform(ssh_running_stream(lines, watermark))
+    scored = model.transform(ssh_running_stream(lines, watermark, horizon))
     return scored.select(
         *KEYS, F.lit("ssh").alias("model"), F.col("sensor_ip").alias("ssh_sensor"), "source_ip", "source_port",
         "username", "event_type", L.ssh_status_label(F.col("event_type")).alias("status_label"), "window_start",
-        "window_events", *FE.SSH_INPUTS, "anomaly_score", "is_anomaly",
+        "window_events", *FE.SSH_INPUTS, "anomaly_score", "prediction", "is_anomaly",
         L.risk_from_score(F.col("anomaly_score")).alias("risk_score"))
 
 
@@ -207,8 +209,8 @@ def enrich(scored: DataFrame, fields: dict[str, str], rules: list[R.Rule]) -> Da
 
 
 _COMMON = {"model": "model", "anomaly_score": "anomaly_score", "risk_score": "risk_score",
-           "is_anomaly": "is_anomaly"}
-FIREWALL_FIELDS = {**_COMMON, "prediction": "prediction", "action": "action", "source_port": "source_port",
+           "is_anomaly": "is_anomaly", "prediction": "prediction"}
+FIREWALL_FIELDS = {**_COMMON, "action": "action", "source_port": "source_port",
                    "destination_port": "destination_port", "bytes": "bytes", "packets": "packets",
                    "elapsed_time_sec": "elapsed_time_sec"}
 WEB_FIELDS = {**_COMMON, "host": "host", "client_ip": "host", "url": "url", "url_path": "url", "status": "status",
@@ -220,30 +222,31 @@ SSH_FIELDS = {**_COMMON, "ssh_sensor": "ssh_sensor", "source_ip": "source_ip", "
 
 
 def enriched_scores(firewall_lines: DataFrame, web_lines: DataFrame, auth_lines: DataFrame,
-                    models: dict[str, IsolationForestModel], rules: list[R.Rule]) -> dict[str, DataFrame]:
+                    models: dict[str, IsolationForestModel], rules: list[R.Rule],
+                    horizon: str | None = None) -> dict[str, DataFrame]:
     """The three scored streams, tagged with the rule pack, one stream per model.
 
     Each keyed-state stream runs as its own query (one stateful Python
     operator per query), appending to its own ``model=<name>`` folder.
     """
     return {
-        "firewall": enrich(firewall_scores(firewall_lines, models["firewall"]), FIREWALL_FIELDS, rules),
-        "web": enrich(web_scores(web_lines, models["web"]), WEB_FIELDS, rules),
-        "ssh": enrich(ssh_scores(auth_lines, models["ssh"]), SSH_FIELDS, rules),
+        "firewall": enrich(firewall_scores(firewall_lines, models["firewall"], horizon), FIREWALL_FIELDS, rules),
+        "web": enrich(web_scores(web_lines, models["web"], horizon=horizon), WEB_FIELDS, rules),
+        "ssh": enrich(ssh_scores(auth_lines, models["ssh"], horizon=horizon), SSH_FIELDS, rules),
     }
 
 
 # ------------------------------------------------------------ ingest (X6)
 def raw_ingest_streams(firewall_lines: DataFrame, web_lines: DataFrame, auth_lines: DataFrame,
-                       score_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+                       score_lines: DataFrame, horizon: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(raw records, predictions) as streams, each with its UTC ``day``; unknown models are dropped."""
-    fw = P.firewall_flows_with_text(distinct_stream(firewall_lines)).select(
+    fw = P.firewall_flows_with_text(distinct_stream(firewall_lines, horizon)).select(
         *P.FIREWALL_FLOW_COLUMNS, F.col("file_mtime").alias("ts"), "message",
         F.lit("raw_log").alias("event_category"), F.lit("firewall").alias("model_type"))
-    raw = (fw.unionByName(P.normalize_raw_web(distinct_stream(web_lines)), allowMissingColumns=True)
-           .unionByName(P.normalize_raw_ssh(distinct_stream(auth_lines)), allowMissingColumns=True)
+    raw = (fw.unionByName(P.normalize_raw_web(distinct_stream(web_lines, horizon)), allowMissingColumns=True)
+           .unionByName(P.normalize_raw_ssh(distinct_stream(auth_lines, horizon)), allowMissingColumns=True)
            .withColumn("day", utc_day(F.col("ts"))))
-    pred = S.score_records(distinct_stream(score_lines)).filter(F.col("model").isin("firewall", "web", "ssh")) \
+    pred = S.score_records(distinct_stream(score_lines, horizon)).filter(F.col("model").isin("firewall", "web", "ssh")) \
             .withColumn("day", utc_day(F.col("ts")))
     return raw, pred
 
@@ -279,7 +282,8 @@ def enriched_replay(firewall_lines: DataFrame, web_lines: DataFrame, auth_lines:
     web = models["web"].transform(run).select(
         *KEYS, F.lit("web").alias("model"), "host", "hour", "url", "status", F.col("method").alias("http_method"),
         L.web_status_label(F.col("status")).alias("status_label"), F.col("bytes").alias("response_bytes"),
-        "window_events", "anomaly_score", "is_anomaly", L.risk_from_score(F.col("anomaly_score")).alias("risk_score"))
+        "window_events", "anomaly_score", "prediction", "is_anomaly",
+        L.risk_from_score(F.col("anomaly_score")).alias("risk_score"))
 
     auth = P.ssh_auth_events(distinct_lines(auth_lines), 2026, ("file_mtime",)) \
             .withColumn("password", F.lit(None).cast("string")).withColumn("is_suspicious_command", F.lit(0))
@@ -288,7 +292,8 @@ def enriched_replay(firewall_lines: DataFrame, web_lines: DataFrame, auth_lines:
     ssh = models["ssh"].transform(srun).select(
         *KEYS, F.lit("ssh").alias("model"), F.col("sensor_ip").alias("ssh_sensor"), "source_ip", "source_port",
         "username", "event_type", L.ssh_status_label(F.col("event_type")).alias("status_label"), "window_start",
-        "window_events", "anomaly_score", "is_anomaly", L.risk_from_score(F.col("anomaly_score")).alias("risk_score"))
+        "window_events", "anomaly_score", "prediction", "is_anomaly",
+        L.risk_from_score(F.col("anomaly_score")).alias("risk_score"))
 
     return (enrich(fw, FIREWALL_FIELDS, rules)
             .unionByName(enrich(web, WEB_FIELDS, rules))
