@@ -14,18 +14,23 @@ def not_held_out(key: str, folds: int, fold: int):
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds, F.lit(fold)) != fold
 
 
-def per_class_sample(documents: DataFrame, label: str, key: str, most: int, text: str = "text") -> list[tuple]:
+def per_class_sample(documents: DataFrame, label: str, key: str, most: int, text: str = "text",
+                     labels: DataFrame | None = None) -> list[tuple]:
     """(text, label) of at most ``most`` documents of each label, drawn by a hash of key and text.
 
-    Null labels, null texts and texts over LONGEST_SAMPLE_TEXT characters are
-    not drawn. Ranks are cut on every task before the shuffle, so a common
-    label does not gather in one place.
+    Labels are a column of ``documents``, or come from ``labels`` by key. Null
+    keys, labels and texts and texts over LONGEST_SAMPLE_TEXT characters are
+    not drawn. Only keys and hashes are shuffled; the texts are then looked up
+    with the drawn keys, at most ``most`` of each label.
     """
-    drawn = documents.where(F.col(label).isNotNull() & F.col(text).isNotNull()
-                            & (F.length(text) <= LONGEST_SAMPLE_TEXT)) \
-        .select(F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(key, text).alias("draw"))
-    ranked = drawn.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
-    rows = ranked.where(F.col("place") <= most).collect()
+    usable = documents.where(F.col(text).isNotNull() & (F.length(text) <= LONGEST_SAMPLE_TEXT))
+    draw = F.xxhash64(key, text).alias("draw")
+    marks = usable.select(key, draw, label) if labels is None else usable.select(key, draw).join(labels.select(key, label), key)
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    chosen = marks.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), "draw", F.col(label).alias("label")) \
+        .withColumn("place", place).where(F.col("place") <= most).drop("place").distinct()
+    texts = usable.select(F.col(key).alias("key"), draw, F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(chosen), ["key", "draw"]).collect()
     return without_copies([(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (str(r["label"]), r["draw"]))])
 
 

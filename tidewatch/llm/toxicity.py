@@ -242,7 +242,7 @@ def train(documents: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Toxici
     """Fit on at most ``most`` toxic and as many clean documents outside the held-out fold."""
     known = labels.where(not_held_out("doc_id", FOLDS, HELD_OUT) & F.col("toxic").isNotNull()) \
         .groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    rows = per_class_sample(documents.select("doc_id", "text").join(known, "doc_id"), "toxic", "doc_id", most)
+    rows = per_class_sample(documents, "toxic", "doc_id", most, labels=known)
     share = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     return fit([t for t, _ in rows], [y for _, y in rows], min(max(share, 0.01), 0.99))
 
