@@ -64,14 +64,15 @@ def targets(sources: DataFrame, weights: tuple[float, ...], share: float, most_c
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
                 most_copies: int = MOST_COPIES, importance: Column | None = None, key: str = "doc_id",
-                text: str = "text", source: str = "source") -> DataFrame:
+                text: str = "text", source: str = "source", whole: bool = False) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` (of the source) and ``taken`` to every document.
 
     Sizes are words. ``taken`` counts repeats; the last document taken of a
     source may be taken in part (its first words), so sources meet their
-    targets to the word. A null text has size 0, a null source is a source,
-    and repeated rows are documents of their own. Columns of these names are
-    replaced.
+    targets to the word. With ``whole`` that document is taken or left as a
+    whole, whichever lands nearer to the target, and no text is ever cut. A
+    null text has size 0, a null source is a source, and repeated rows are
+    documents of their own. Columns of these names are replaced.
     """
     importance = F.lit(1.0) if importance is None else importance
     sized = documents.drop("size", "source_size", "target", "taken").select(
@@ -87,7 +88,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     ranked = sized.withColumn("_ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.round(F.col("target") - copies * F.col("source_size")).cast("long") - F.col("_before") - F.col("_ahead")
-    extra = F.greatest(F.lit(0), F.least(F.col("size"), rest))
+    extra = F.when((rest > 0) & (2 * rest >= F.col("size")), F.col("size")).otherwise(0) if whole else \
+        F.greatest(F.lit(0), F.least(F.col("size"), rest))
     return ranked.join(offsets, ranked[source].eqNullSafe(F.col("_source")) & (F.col("_bin") == F.col("_place"))) \
         .withColumn("taken", (copies * F.col("size") + extra).cast("long")) \
         .drop("_source", "_place", "_before", "_ahead", "_rank", "_bin")
@@ -105,6 +107,6 @@ def mixed_documents(mixed: DataFrame, text: str = "text") -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes, at weights 3, 1, 2 and 150% of all words."""
+    """How many words a mix of whole documents takes of each, at weights 3, 1, 2 and 150% of all words."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "source", "text")
-    return mix_sources(documents).select("doc_id", "source", "size", "source_size", "target", "taken")
+    return mix_sources(documents, whole=True).select("doc_id", "source", "size", "source_size", "target", "taken")
