@@ -13,6 +13,15 @@ def test_blocks_follow_broken_markup():
     assert pages.blocks("") == []
 
 
+def test_hidden_elements_end_where_their_own_tags_do():
+    texts = lambda source: [text for text, _, _ in pages.blocks(source)]
+    assert texts("<head><title>t</title><meta charset=utf-8><body><p>a<p>b") == ["a", "b"]
+    assert texts("<head><title>t</title><link rel=icon><div>a</div>") == ["a"]
+    assert texts("<p>a <svg class='x'/> b</p><p>c</p><svg><text>no</text><svg/></svg><p>d") == ["a b", "c", "d"]
+    assert texts("<iframe src=https://a.example/>no</iframe><p>a<iframe><p>b") == ["a", "b"]
+    assert texts("<p>a<script>no<p>no") == texts("<p>a<style>no<p>no") == texts("<p>a<!-- no<p>no") == ["a"]
+
+
 def test_main_text_of_unseen_layout():
     rng = random.Random(6)
     texts = [" ".join(rng.choice(["lorem", "ipsum", "dolor", "sit", "amet"]) for _ in range(80)).capitalize() + "." for _ in range(20)]

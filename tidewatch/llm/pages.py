@@ -28,12 +28,17 @@ TRAINING_TEXTS = 200
 # Pages read together.
 TOGETHER = 256
 
-# Comments, elements without readable text, other tags, declarations.
+# Comments, scripts and styles (these run to the end of the page if nothing closes them), other tags, declarations.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|head(?=[\s>]))\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
+# Other elements without readable text; only what stands before their own closing tag belongs to them.
+HIDDEN = {"noscript", "template", "textarea", "select", "svg", "iframe", "title"}
+HIDDEN_TAG = re.compile(rf"""<(/?)({'|'.join(sorted(HIDDEN))})(?=[\s/>])((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.IGNORECASE)
+# A slash at the end of an unquoted value, as of an address, belongs to the value.
+CLOSED_ITSELF = re.compile(r"(?:^|[\s\"'])/\Z")
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 NAME_PART = re.compile(r"[a-z]+")
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
@@ -43,17 +48,33 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 ENDS_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 
+def hidden_ends(source: str) -> dict[int, int]:
+    """Where each hidden element ends, by the place where it starts; those never closed are left out."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for match in HIDDEN_TAG.finditer(source):
+        places = opened.setdefault(match[2].lower(), [])
+        if match[1]:
+            if places:
+                ends[places.pop()] = match.end()
+        elif not CLOSED_ITSELF.search(match[3]):
+            places.append(match.start())
+    return ends
+
+
 def blocks(source: str) -> list[tuple[str, tuple[str, ...], int]]:
     """(text, names of the open elements, characters in links) of each block, in page order.
 
     Character references are decoded and white space becomes single spaces.
-    Elements left open end with the element around them.
+    Elements left open end with the element around them. A head needs no
+    closing tag: all that it may hold is without readable text anyway.
     """
     out: list[tuple[str, tuple[str, ...], int]] = []
     opened: list[tuple[str, tuple[str, ...]]] = []
     pieces: list[str] = []
     linked = 0
     at = 0
+    ends: dict[int, int] | None = None
 
     def finish() -> None:
         nonlocal pieces, linked
@@ -62,7 +83,7 @@ def blocks(source: str) -> list[tuple[str, tuple[str, ...], int]]:
             out.append((text, tuple(n for _, names in opened for n in names), linked))
         pieces, linked = [], 0
 
-    for match in MARKUP.finditer(source):
+    while match := MARKUP.search(source, at):
         if match.start() > at:
             pieces.append(source[at:match.start()])
             if any(tag == "a" for tag, _ in opened[-3:]):
@@ -71,6 +92,10 @@ def blocks(source: str) -> list[tuple[str, tuple[str, ...], int]]:
         if match[3] is None:
             continue
         tag = match[3].lower()
+        if tag in HIDDEN and not match[2]:
+            ends = hidden_ends(source) if ends is None else ends
+            at = ends.get(match.start(), at)
+            continue
         if tag == "br":
             pieces.append(" ")
         if tag not in INLINE:
@@ -80,7 +105,7 @@ def blocks(source: str) -> list[tuple[str, tuple[str, ...], int]]:
                 if opened[i][0] == tag:
                     del opened[i:]
                     break
-        elif tag not in VOID and not match[4].endswith("/"):
+        elif tag not in VOID and tag != "head" and not match[4].endswith("/"):
             if tag in ENDS_ITSELF:
                 for i in range(len(opened) - 1, -1, -1):
                     if opened[i][0] == tag:

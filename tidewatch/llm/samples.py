@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import heapq
+import zlib
+from collections import Counter, defaultdict
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Longer texts are not drawn for training; scoring always reads whole texts.
 LONGEST_SAMPLE_TEXT = 20_000
+# Times as many texts are drawn as are wanted, so that others can take the place of near copies.
+SPARE = 3
+# Hashes that stand for a text when near copies are looked for.
+SKETCH = 32
 
 
 def not_held_out(key: str, folds: int, fold: int):
@@ -20,27 +28,46 @@ def per_class_sample(documents: DataFrame, label: str, key: str, most: int, text
 
     Labels are a column of ``documents``, or come from ``labels`` by key. Null
     keys, labels and texts and texts over LONGEST_SAMPLE_TEXT characters are
-    not drawn. Only keys and hashes are shuffled; the texts are then looked up
-    with the drawn keys, at most ``most`` of each label.
+    not drawn. Of equal texts with one label only one can be drawn, and of near
+    copies only one is kept; SPARE times as many texts are drawn to replace
+    them. Only keys and hashes are shuffled; the texts are then looked up with
+    the drawn hashes.
     """
-    usable = documents.where(F.col(text).isNotNull() & (F.length(text) <= LONGEST_SAMPLE_TEXT))
+    usable = documents.where(F.col(key).isNotNull() & F.col(text).isNotNull() & (F.length(text) <= LONGEST_SAMPLE_TEXT))
     draw = F.xxhash64(key, text).alias("draw")
-    marks = usable.select(key, draw, label) if labels is None else usable.select(key, draw).join(labels.select(key, label), key)
+    hashes = [F.col(key), draw, F.xxhash64(text).alias("body")]
+    marks = usable.select(*hashes, label) if labels is None else usable.select(*hashes).join(labels.select(key, label), key)
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = marks.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), "draw", F.col(label).alias("label")) \
-        .withColumn("place", place).where(F.col("place") <= most).drop("place").distinct()
-    texts = usable.select(F.col(key).alias("key"), draw, F.col(text).alias("text"))
-    rows = texts.join(F.broadcast(chosen), ["key", "draw"]).collect()
-    return without_copies([(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (str(r["label"]), r["draw"]))])
+    chosen = marks.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label"), "body").agg(F.min("draw").alias("draw")) \
+        .withColumn("place", place).where(F.col("place") <= SPARE * most).select("label", "draw")
+    rows = usable.select(draw, F.col(text).alias("text")).join(F.broadcast(chosen), "draw").collect()
+    return without_copies([(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (str(r["label"]), r["draw"]))], most)
+
+
+def sketch(text: str) -> list[int]:
+    """The smallest hashes of the text's runs of five words: a fair sample of the whole text, the same for equal runs."""
+    words = text.lower().split()
+    return heapq.nsmallest(SKETCH, {zlib.crc32(" ".join(words[i:i + 5]).encode()) for i in range(max(1, len(words) - 4))})
 
 
-def without_copies(rows: list[tuple], length: int = 50) -> list[tuple]:
-    """Leave out texts that begin or end like an earlier one: near copies would count as evidence again and again."""
-    seen: set[str] = set()
-    kept = []
+def without_copies(rows: list[tuple], most: int) -> list[tuple]:
+    """The first ``most`` texts of each label that are no near copies of earlier ones with that label.
+
+    Near copies would count as evidence again and again. They share half of
+    their sketch; a common header or footer alone makes no copy.
+    """
+    holders: dict[tuple, list[int]] = defaultdict(list)
+    counts: Counter = Counter()
+    kept: list[tuple] = []
     for text, label in rows:
-        ends = {text[:length], text[-length:]}
-        if not ends & seen:
-            kept.append((text, label))
-        seen |= ends
+        if counts[label] == most:
+            continue
+        marks = sketch(text)
+        shared = Counter(i for mark in marks for i in holders[label, mark])
+        if shared and 2 * max(shared.values()) >= len(marks):
+            continue
+        for mark in marks:
+            holders[label, mark].append(len(kept))
+        kept.append((text, label))
+        counts[label] += 1
     return kept
