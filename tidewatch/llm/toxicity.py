@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tidewatch.llm.arrow import Words, add_columns, hash_strings
 from tidewatch.llm.samples import not_held_out, per_class_sample
 
-# The chain starts anew after so many words, which keeps all chains of a batch in one array.
+# Texts are laid out in rows of so many words, which keeps all chains of a batch in one array.
+# Training takes rows as excerpts; tagging carries the messages of a text from row to row.
 CHAIN = 64
 SAMPLE = 1000
 FOLDS, HELD_OUT = 5, 0
@@ -87,11 +88,52 @@ def chains(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     return first_row + within // CHAIN, within % CHAIN, int(rows.sum())
 
 
-def marginals(odds: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Forward and backward messages as toxic/clean ratios, and toxic probabilities; odds is positions x chains."""
+def carried(odds: np.ndarray, transitions: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Messages to the first word of each row from the words before it, and to its last word from those after it.
+
+    ``first`` marks the rows that begin a text. A row is a 2 x 2 matrix from
+    the state before it to the state of its last word, so the messages of a
+    whole text pass through one matrix a row. A text ends in the clean state.
+    """
+    stay, leave, enter = np.exp(transitions).tolist()
+    before, after = np.ones(len(first)), np.full(len(first), leave)
+    if first.all():
+        return before, after
+    # Weight of a clean and of a toxic word here, after a clean (0) and after a toxic (1) word before the row.
+    clean = np.where(first, [[1.0], [0.0]], [[1.0], [leave]])
+    toxic = np.where(first, [[0.0], [1.0]], [[enter], [stay]]) * odds[0]
+    for t in range(1, len(odds)):
+        clean, toxic = clean + leave * toxic, odds[t] * (enter * clean + stay * toxic)
+        if t % 8 == 0 or t == len(odds) - 1:
+            total = (clean + toxic).sum(axis=0)
+            clean, toxic = clean / total, toxic / total
+    steps = list(zip(first.tolist(), *clean.tolist(), *toxic.tolist()))
+    c = x = 1.0
+    for k, (begins, cc, cx, xc, xx) in enumerate(steps):
+        if begins:
+            c = x = 1.0
+        else:
+            before[k] = (enter * c + stay * x) / (c + leave * x)
+        c, x = cc * c + cx * x, xc * c + xx * x
+        c, x = c / (c + x), x / (c + x)
+    ratio = leave
+    for k in range(len(steps) - 1, -1, -1):
+        begins, cc, cx, xc, xx = steps[k]
+        after[k] = ratio
+        ratio = leave if begins else (cx + xx * ratio) / (cc + xc * ratio)
+    return before, after
+
+
+def marginals(odds: np.ndarray, transitions: np.ndarray, before: np.ndarray | float = 1.0,
+              after: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forward and backward messages as toxic/clean ratios, and toxic probabilities; odds is positions x chains.
+
+    ``before`` and ``after`` are the messages from outside to the first and the last position.
+    """
     stay, leave, enter = np.exp(transitions).astype(odds.dtype)     # toxic-toxic, toxic-clean, clean-toxic
     forward, backward = np.empty_like(odds), np.ones_like(odds)
-    forward[0] = odds[0]
+    forward[0] = odds[0] * before
+    backward[-1] = after
     for t in range(1, len(odds)):
         forward[t] = odds[t] * (enter + stay * forward[t - 1]) / (1 + leave * forward[t - 1])
     for t in range(len(odds) - 2, -1, -1):
@@ -114,8 +156,10 @@ def tag(model: ToxicityModel, words: Words) -> np.ndarray:
     row, column, rows = chains(words.offsets)
     odds = np.zeros((CHAIN, rows), np.float64)
     odds[column, row] = np.exp(np.clip(scores, -20, 20))
-    # Cells past the end of a text stay clean for certain and so say nothing about the words before them.
-    return marginals(odds, model.transitions)[2][column, row]
+    begins = np.zeros(rows, bool)
+    begins[row[first]] = True
+    # Cells past the end of a text are clean for certain, as is the end of a text that fills its last row.
+    return marginals(odds, model.transitions, *carried(odds, model.transitions, begins))[2][column, row]
 
 
 def aggregates(chances: np.ndarray, offsets: np.ndarray) -> np.ndarray:
