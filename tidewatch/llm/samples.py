@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 LONGEST_SAMPLE_TEXT = 20_000
 # Times as many texts are drawn as are wanted, so that others can take the place of near copies.
 SPARE = 3
+# Parts of a label that are ranked on their own before the whole.
+PARTS = 64
 # Hashes that stand for a text when near copies are looked for.
 SKETCH = 32
 
@@ -37,9 +39,11 @@ def per_class_sample(documents: DataFrame, label: str, key: str, most: int, text
     draw = F.xxhash64(key, text).alias("draw")
     hashes = [F.col(key), draw, F.xxhash64(text).alias("body")]
     marks = usable.select(*hashes, label) if labels is None else usable.select(*hashes).join(labels.select(key, label), key)
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = marks.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label"), "body").agg(F.min("draw").alias("draw")) \
-        .withColumn("place", place).where(F.col("place") <= SPARE * most).select("label", "draw")
+    chosen = marks.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label"), "body").agg(F.min("draw").alias("draw"))
+    # First within parts of a label, so that no task sorts a whole label.
+    for part in (F.pmod("draw", F.lit(PARTS)), F.lit(0)):
+        place = F.row_number().over(Window.partitionBy("label", part).orderBy("draw"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= SPARE * most).select("label", "draw")
     rows = usable.select(draw, F.col(text).alias("text")).join(F.broadcast(chosen), "draw").collect()
     return without_copies([(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (str(r["label"]), r["draw"]))], most)
 
@@ -53,8 +57,8 @@ def sketch(text: str) -> list[int]:
 def without_copies(rows: list[tuple], most: int) -> list[tuple]:
     """The first ``most`` texts of each label that are no near copies of earlier ones with that label.
 
-    Near copies would count as evidence again and again. They share half of
-    their sketch; a common header or footer alone makes no copy.
+    Near copies would count as evidence again and again. They share three
+    quarters of their sketch; a common header or footer alone makes no copy.
     """
     holders: dict[tuple, list[int]] = defaultdict(list)
     counts: Counter = Counter()
@@ -64,7 +68,7 @@ def without_copies(rows: list[tuple], most: int) -> list[tuple]:
             continue
         marks = sketch(text)
         shared = Counter(i for mark in marks for i in holders[label, mark])
-        if shared and 2 * max(shared.values()) >= len(marks):
+        if shared and 4 * max(shared.values()) >= 3 * len(marks):
             continue
         for mark in marks:
             holders[label, mark].append(len(kept))
