@@ -33,6 +33,8 @@ UNKNOWN = "und"
 MOST_NUMBERED = 5_000_000
 # Parts of a language that are ranked on their own before the whole.
 PARTS = 64
+# Bytes of text whose words are counted at once; sorting their windows takes about 40 times as much memory.
+SLICE = 4 << 20
 # Rows handed on at once.
 BATCH = 50_000
 
@@ -54,6 +56,7 @@ class SliceWords:
         pairs, self.codes = np.unique(of_piece[self.owners].astype(np.int64) * most + words.codes, return_inverse=True)
         self.names = pc.binary_join_element_wise(
             langs.dictionary.take(pa.array(pairs // most)), words.vocabulary.take(pa.array(pairs % most)), "\n")
+        self.codes = self.codes.astype(np.int32)
 
 
 def read_words(documents: DataFrame, text: str, lang: str) -> DataFrame:
@@ -64,7 +67,7 @@ def word_counts(documents: DataFrame, text: str = "text", lang: str = "lang") ->
     """Occurrences ``f`` of each ``name`` (language, line feed, word)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", SLICE):
             words = SliceWords(part)
             yield pa.RecordBatch.from_arrays([words.names, pa.array(np.bincount(words.codes, minlength=len(words.names)))], ["name", "f"])
 
@@ -97,7 +100,7 @@ def longest_windows(documents: DataFrame, numbers: Broadcast | None, longest: in
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", SLICE):
             words = SliceWords(part)
             codes = words.codes if numbers is None else look_up(words.names, *numbers.value)[words.codes]
             window = [codes.astype(np.int32)]
