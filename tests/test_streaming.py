@@ -112,3 +112,33 @@ def test_repeated_batch_leaves_the_panels_as_they_are(spark, data_dir, scratch):
     once = panels()
     refresh_panels(second, 1, scratch, trailing)
     assert panels() == once and len(once) > 10
+
+
+def test_each_attack_behaviour_alerts_once_at_the_event_that_shows_it(spark, scratch):
+    from test_features import made_up_auth_rows
+    rows = made_up_auth_rows(900)
+    cuts = [0, 7, 300, 301, 640, 900]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        _deliver(spark, rows[a:b] + rows[:2], f"{scratch}/inbox", f"d{i}")
+        if i in (1, 4):    # two runs from one checkpoint
+            J.drain(J.attack_alerts(J.line_stream(spark, f"{scratch}/inbox", max_files_per_trigger=1)), f"{scratch}/sink", f"{scratch}/ckpt")
+    batch = spark.createDataFrame([(r["file_path"], r["line_no"], r["value"], r["file_mtime"]) for r in rows], LINE_SCHEMA)
+    J.drain(J.attack_alerts(J.line_stream(spark, f"{scratch}/inbox")), f"{scratch}/one_batch", f"{scratch}/ckpt2")
+    events = FE.with_ssh_window(P.ssh_events(distinct_lines(batch), None)).orderBy("line_no").collect()
+    want, windows = {}, {}
+    for e in events:
+        own = windows.setdefault((e.source_ip, e.window_start), [])
+        own.append(e)
+        kinds = [x.event_type for x in own]
+        holds = {
+            "brute_force": sum(k in ("failed_login", "failed_login_invalid") for k in kinds) >= 8,
+            "user_enumeration": sum(k in ("invalid_user", "failed_login_invalid") for k in kinds) >= 4
+            or len({x.username for x in own} - {None}) >= 6,
+            "connection_burst": sum(k.startswith("connection") for k in kinds) >= 12}
+        for name in [n for n, held in holds.items() if held]:
+            want.setdefault((e.source_ip, e.window_start, name), (e.line_no, e.timestamp, len(own)))
+    for sink in ("sink", "one_batch"):
+        got = spark.read.parquet(f"{scratch}/{sink}").collect()
+        assert len(got) == len(want)
+        assert {(r.source_ip, r.window_start, r.behaviour): (r.line_no, r.alert_time, r.window_events) for r in got} == want
+    assert {name for _, _, name in want} == {"brute_force", "user_enumeration", "connection_burst"}

@@ -91,18 +91,24 @@ def web_truth_label(error_rate: Column) -> Column:
     return F.when(error_rate > 0.5, 1).otherwise(0)
 
 
+def ssh_behaviours(failed: Column, invalid: Column, unique_users: Column, connections: Column,
+                   commands: Column, suspicious: Column, accepted: Column) -> dict[str, Column]:
+    """Attack behaviours of an SSH window, each with the condition on the window's counts at which it holds."""
+    return {
+        "brute_force": failed >= 8,
+        "user_enumeration": (invalid >= 4) | (unique_users >= 6),
+        "connection_burst": connections >= 12,
+        "post_login_activity": commands >= 8,
+        "suspicious_command": suspicious >= 1,
+        "honeypot_session": (accepted >= 1) & (commands >= 1),
+    }
+
+
 def pseudo_reason(failed: Column, invalid: Column, unique_users: Column, connections: Column,
                   commands: Column, suspicious: Column, accepted: Column) -> Column:
     """Attack behaviours of an SSH window joined with '+', or 'low_activity'."""
-    reasons = F.concat_ws(
-        "+",
-        F.when(failed >= 8, "brute_force"),
-        F.when((invalid >= 4) | (unique_users >= 6), "user_enumeration"),
-        F.when(connections >= 12, "connection_burst"),
-        F.when(commands >= 8, "post_login_activity"),
-        F.when(suspicious >= 1, "suspicious_command"),
-        F.when((accepted >= 1) & (commands >= 1), "honeypot_session"),
-    )
+    holds = ssh_behaviours(failed, invalid, unique_users, connections, commands, suspicious, accepted)
+    reasons = F.concat_ws("+", *[F.when(condition, name) for name, condition in holds.items()])
     return F.coalesce(F.nullif(reasons, F.lit("")), F.lit("low_activity"))
 
 

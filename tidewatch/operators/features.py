@@ -180,9 +180,9 @@ def ssh_ratio_columns(conn: Column, failed: Column, authf: Column, invalid: Colu
     ]
 
 
-_CONN = ["connection", "connection_scan", "connection_closed"]
-_FAILED = ["failed_login", "failed_login_invalid"]
-_INVALID = ["invalid_user", "failed_login_invalid"]
+CONNECTION_TYPES = ["connection", "connection_scan", "connection_closed"]
+FAILED_TYPES = ["failed_login", "failed_login_invalid"]
+INVALID_TYPES = ["invalid_user", "failed_login_invalid"]
 
 
 def ssh_window_features(events: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
@@ -195,10 +195,10 @@ def ssh_window_features(events: DataFrame, extra: dict[str, Column] | None = Non
         *_extra(extra),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
-        F.count_if(e.isin(_CONN)).alias("conn"),
-        F.count_if(e.isin(_FAILED)).alias("failed"),
+        F.count_if(e.isin(CONNECTION_TYPES)).alias("conn"),
+        F.count_if(e.isin(FAILED_TYPES)).alias("failed"),
         F.count_if(e == "auth_failure").alias("authf"),
-        F.count_if(e.isin(_INVALID)).alias("invalid"),
+        F.count_if(e.isin(INVALID_TYPES)).alias("invalid"),
         F.count_if(e == "accepted_login").alias("accepted"),
         F.count_if(e == "command").alias("cmds"),
         F.coalesce(F.sum("is_suspicious_command"), F.lit(0)).alias("susp"),
@@ -249,10 +249,10 @@ def ssh_running_features(events: DataFrame, chunk_lines: int = 8192) -> DataFram
         ("_n", "sum", one),
         ("_first", "min", F.col("timestamp")),
         ("_last", "max", F.col("timestamp")),
-        ("_conn", "sum", cnt(e.isin(_CONN))),
-        ("_failed", "sum", cnt(e.isin(_FAILED))),
+        ("_conn", "sum", cnt(e.isin(CONNECTION_TYPES))),
+        ("_failed", "sum", cnt(e.isin(FAILED_TYPES))),
         ("_authf", "sum", cnt(e == "auth_failure")),
-        ("_invalid", "sum", cnt(e.isin(_INVALID))),
+        ("_invalid", "sum", cnt(e.isin(INVALID_TYPES))),
         ("_acc", "sum", cnt(e == "accepted_login")),
         ("_cmds", "sum", cnt(e == "command")),
         ("_susp", "sum", F.coalesce(F.col("is_suspicious_command"), F.lit(0)).cast("bigint")),

@@ -149,8 +149,8 @@ def web_scores(lines: DataFrame, model: IsolationForestModel, watermark: str | N
         L.risk_from_score(F.col("anomaly_score")).alias("risk_score"))
 
 
-def ssh_running_stream(lines: DataFrame, watermark: str | None = None, horizon: str | None = None) -> DataFrame:
-    """Each auth event with its source window's running features (keyed state per window)."""
+def ssh_window_counts(lines: DataFrame, watermark: str | None = None, horizon: str | None = None) -> DataFrame:
+    """Each auth event with its source window's counts over the events so far (keyed state per window)."""
     ev = P.ssh_auth_events(distinct_stream(lines, horizon), 2026, ("file_mtime",))
     ev = FE.with_ssh_window(ev).select(
         *KEYS, "source_ip", "sensor_ip", "source_port", "username", "event_type", "timestamp",
@@ -161,10 +161,14 @@ def ssh_running_stream(lines: DataFrame, watermark: str | None = None, horizon:
     if watermark:
         ev = ev.withWatermark("timestamp", watermark)
         timeout, update = GroupStateTimeout.EventTimeTimeout, ST.bounded_ssh_window_update
-    out = ev.groupBy("source_ip", "window_us").applyInPandasWithState(
+    return ev.groupBy("source_ip", "window_us").applyInPandasWithState(
         update, ST.SSH_OUT, ST.SSH_STATE, "append", timeout)
+
+
+def ssh_running_stream(lines: DataFrame, watermark: str | None = None, horizon: str | None = None) -> DataFrame:
+    """Each auth event with its source window's running features."""
     c = F.col
-    return out.select(
+    return ssh_window_counts(lines, watermark, horizon).select(
         *KEYS, "source_ip", F.timestamp_micros("window_us").alias("window_start"), "sensor_ip", "source_port",
         "username", "event_type", c("c_n").try_cast("int").alias("window_events"),
         *FE.ssh_ratio_columns(c("c_conn"), c("c_failed"), c("c_authf"), c("c_invalid"), c("c_acc"), c("c_cmds"),
@@ -183,6 +187,25 @@ def ssh_scores(lines: DataFrame, model: IsolationForestModel, watermark: str | N
         L.risk_from_score(F.col("anomaly_score")).alias("risk_score"))
 
 
+def attack_alerts(lines: DataFrame, watermark: str | None = None, horizon: str | None = None) -> DataFrame:
+    """One alert for each attack behaviour of a source window, at the event that first shows it.
+
+    An event raises a behaviour if the window's counts show it with the event
+    and don't without it. Counts only grow, so this happens once, and what has
+    been reported needs no state of its own: a restart or another split into
+    micro-batches can neither lose nor repeat an alert.
+    """
+    c, event = F.col, F.col("event_type")
+    last = {"c_failed": event.isin(FE.FAILED_TYPES).cast("long"), "c_invalid": event.isin(FE.INVALID_TYPES).cast("long"),
+            "c_users": c("new_user"), "c_conn": event.isin(FE.CONNECTION_TYPES).cast("long"),
+            "c_cmds": (event == "command").cast("long"), "c_susp": F.lit(0), "c_acc": (event == "accepted_login").cast("long")}
+    now, before = L.ssh_behaviours(*map(c, last)), L.ssh_behaviours(*[c(name) - step for name, step in last.items()])
+    raised = F.array_compact(F.array(*[F.when(now[name] & ~before[name], name) for name in now]))
+    return ssh_window_counts(lines, watermark, horizon).select(
+        "source_ip", F.timestamp_micros("window_us").alias("window_start"), F.explode(raised).alias("behaviour"),
+        *KEYS, F.timestamp_micros("ts_us").alias("alert_time"), c("c_n").try_cast("int").alias("window_events"))
+
+
 # -------------------------------------------------------- enrichment (X5)
 ENRICHED_COLUMNS = ["model", "source_file", "source_line", "window_events", "anomaly_score", "risk_score",
                     "is_anomaly", "sigma_match", "sigma_rule_count", "sigma_engine", "sigma_rule_id",
