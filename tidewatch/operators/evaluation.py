@@ -18,23 +18,25 @@ from tidewatch.session import reuse
 
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], descending: bool = False,
-                   ranges: int | None = None) -> DataFrame:
+                   ranges: int | None = None, group: Sequence[str] = ()) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows at or before this row in ``order_col`` order.
 
-    ``order_col`` must be unique per row (e.g. one row per distinct score).
+    ``order_col`` must be unique per row (e.g. one row per distinct score), or
+    within each ``group`` if columns for one are given; each then has totals of
+    its own, and a large one still spreads over many tasks.
     """
     key = F.col(order_col).desc() if descending else F.col(order_col).asc()
     # without an explicit count, adaptive execution may merge adjacent ranges, which keeps them in order
     # The ranges are stored: planned twice, rows and offsets could come from different range bounds.
-    ranged = reuse((df.repartitionByRange(ranges, key) if ranges else df.repartitionByRange(key))
+    ranged = reuse((df.repartitionByRange(ranges, *group, key) if ranges else df.repartitionByRange(*group, key))
                    .withColumn("_range", F.spark_partition_id()))
-    local = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = Window.partitionBy("_range", *group).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_local = ranged.select("*", *[F.sum(c).over(local).alias(f"_loc_{c}") for c in sum_cols])
-    totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_range", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
+    totals = ranged.groupBy("_range", *group).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", *group, *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
                                         for c in sum_cols])
-    joined = with_local.join(F.broadcast(offsets), "_range")
+    joined = with_local.join(F.broadcast(offsets), ["_range", *group])
     return joined.select(*df.columns, *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}")
                                         for c in sum_cols])
 
@@ -113,6 +115,39 @@ def pr_auc(lab: DataFrame) -> float | None:
     return float(area or 0.0)
 
 
+def curve_points(judged: DataFrame, group: str) -> DataFrame:
+    """ROC and precision-recall points of all groups at once, from columns ``group``, ``score`` and ``pos``.
+
+    (group, figure, position, threshold, x, y), from the highest score down.
+    ``roc`` has x the false- and y the true-positive rate, ``precision_recall``
+    x recall and y precision, down to the first full recall. Position 1 is the
+    starting point, without a threshold. A rate of an empty class is null.
+    """
+    counts = judged.groupBy(group, "score").agg(
+        F.count_if("pos").alias("p"), F.count_if(~F.col("pos")).alias("q"), F.lit(1).alias("one"))
+    totals = judged.groupBy(group).agg(F.count_if("pos").alias("all_p"), F.count_if(~F.col("pos")).alias("all_q"))
+    c = F.col
+    points = running_totals(counts, "score", ["p", "q", "one"], descending=True, group=[group])\
+        .join(F.broadcast(totals), group)
+    full = (c("all_p") > 0) & (c("cum_p") - c("p") >= c("all_p"))
+
+    def rate(part: Column, whole: str) -> Column:
+        return F.when(c(whole) > 0, part / c(whole))
+
+    def point(figure: str, x: Column, y: Column) -> Column:
+        return F.struct(F.lit(figure).alias("figure"), x.cast("double").alias("x"), y.cast("double").alias("y"))
+
+    precision = F.when(c("all_p") > 0, c("cum_p") / (c("cum_p") + c("cum_q")))
+    drawn = points.select(group, (c("cum_one") + 1).alias("position"), c("score").alias("threshold"), F.inline(F.array_compact(F.array(
+        point("roc", rate(c("cum_q"), "all_q"), rate(c("cum_p"), "all_p")),
+        F.when(~full, point("precision_recall", rate(c("cum_p"), "all_p"), precision))))))
+    start = totals.select(
+        group, F.lit(1).cast("long").alias("position"), F.lit(None).cast("double").alias("threshold"), F.inline(F.array(
+            point("roc", rate(F.lit(0), "all_q"), rate(F.lit(0), "all_p")),
+            point("precision_recall", rate(F.lit(0), "all_p"), F.when(c("all_p") > 0, 1.0)))))
+    return drawn.unionByName(start)
+
+
 def confusion(df: DataFrame, actual_anomalous: Column, predicted_anomalous: Column) -> DataFrame:
     """Two-by-two counts, every cell present."""
     a, p = actual_anomalous, predicted_anomalous

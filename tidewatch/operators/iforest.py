@@ -1,10 +1,11 @@
 """Isolation Forest (Liu, Ting and Zhou, ICDM 2008) on Spark.
 
 Fitting
-    1. One pass keeps the ``n_trees * psi`` rows with the smallest seeded hash
-       of their key (a distributed top-k; at most 51,200 rows for 200 trees of
-       256). That pool is a uniform random sample and its size is bounded by
-       construction, whatever the table size.
+    1. The ``n_trees * psi`` rows with the smallest seeded hash of their key (at
+       most 51,200 rows for 200 trees of 256) are the pool. A hash cut-off taken
+       from the row count leaves little more than these rows to each task. The
+       pool is a uniform random sample and its size is bounded by construction,
+       whatever the table size.
     2. The pool is broadcast; a DataFrame of tree ids is spread over tasks and
        each task grows its trees with NumPy (``mapInPandas``). Each tree draws
        ``psi`` pool rows with a generator seeded by (seed, tree id), so the
@@ -104,7 +105,12 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[t
 
 @dataclass
 class IsolationForestModel:
-    """A fitted forest: feature order, scaler, node arrays, subsample size and threshold."""
+    """A fitted forest: feature order, scaler, node arrays, subsample size and threshold.
+
+    ``rows`` and ``sample`` are known right after fitting only: how many rows
+    there were to train on, and the unscaled inputs of those that at least one
+    tree was grown on.
+    """
     features: list[str]
     scaler: StandardScaler
     nodes: pd.DataFrame
@@ -113,6 +119,8 @@ class IsolationForestModel:
     seed: int
     contamination: float
     tau: float = 0.0
+    rows: int | None = None
+    sample: pd.DataFrame | None = None
 
     # ----------------------------------------------------------- scoring
     def _packed(self) -> dict:
@@ -221,6 +229,28 @@ def _forest_scores(z: np.ndarray, p: dict, cpsi: float) -> np.ndarray:
     return np.power(2.0, -mean_h / cpsi) if cpsi > 0 else np.ones(n)
 
 
+def sample_pool(z: DataFrame, features: list[str], keys: Sequence[str], seed: int, n: int, size: int) -> np.ndarray:
+    """The ``size`` of ``n`` rows with the smallest seeded key hash.
+
+    The expected number of rows under the cut-off lies six deviations above
+    ``size``; should it leave too few all the same, all rows are ranked.
+    """
+    hashed = z.withColumn("_h", key_hash(seed, *keys))
+    share = (size + 6 * math.sqrt(size) + 20) / max(n, 1)
+    below = hashed.filter(F.col("_h") < F.lit(int(share * 2 ** 64) - 2 ** 63)) if share < 1 else hashed
+    for rows in (below, hashed):
+        pool = rows.orderBy("_h", *keys).limit(size).select(*features).toPandas()
+        if len(pool) == size:
+            break
+    return pool.to_numpy(dtype=float) if len(pool) else np.zeros((0, len(features)))
+
+
+def tree_rows(seed: int, tree_id: int, pool_rows: int, psi: int) -> tuple[np.random.Generator, np.ndarray]:
+    """A tree's generator, and the pool rows that it is grown on."""
+    rng = np.random.default_rng([seed, int(tree_id)])
+    return rng, np.sort(rng.choice(pool_rows, size=min(psi, pool_rows), replace=False)) if pool_rows else np.zeros(0, int)
+
+
 def fit_isolation_forest(train: DataFrame, features: Sequence[str], key_cols: Sequence[str], *,
                          n_trees: int, contamination: float, seed: int = 42, max_samples: int = 256,
                          scaler: StandardScaler | None = None) -> IsolationForestModel:
@@ -237,10 +267,7 @@ def fit_isolation_forest(train: DataFrame, features: Sequence[str], key_cols: Se
     n = z.count()
     psi = max(1, min(max_samples, n))
     pool_size = min(n, n_trees * psi)
-    pool = (z.withColumn("_h", key_hash(seed, *key_cols))
-            .orderBy("_h", *key_cols).limit(pool_size)
-            .select(*features).toPandas())
-    x_pool = pool.to_numpy(dtype=float) if len(pool) else np.zeros((0, len(features)))
+    x_pool = sample_pool(z, features, key_cols, seed, n, pool_size)
     x_bc = spark.sparkContext.broadcast(x_pool)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
 
@@ -249,9 +276,8 @@ def fit_isolation_forest(train: DataFrame, features: Sequence[str], key_cols: Se
         for batch in batches:
             rows = []
             for tree_id in batch["id"].tolist():
-                rng = np.random.default_rng([seed, int(tree_id)])
-                take = rng.choice(xp.shape[0], size=min(psi, xp.shape[0]), replace=False) if xp.shape[0] else []
-                for nid, f, thr, l, r, size, depth in grow_tree(xp[np.sort(take)], rng, max_depth):
+                rng, take = tree_rows(seed, tree_id, xp.shape[0], psi)
+                for nid, f, thr, l, r, size, depth in grow_tree(xp[take], rng, max_depth):
                     rows.append((int(tree_id), nid, f, thr, l, r, size, depth))
             yield pd.DataFrame(rows, columns=[f.name for f in NODE_SCHEMA.fields])
 
@@ -259,7 +285,9 @@ def fit_isolation_forest(train: DataFrame, features: Sequence[str], key_cols: Se
     nodes = (spark.range(n_trees, numPartitions=parts)
              .mapInPandas(grow, schema=NODE_SCHEMA).toPandas())
     x_bc.unpersist()
-    model = IsolationForestModel(features, scaler, nodes, psi, n_trees, seed, contamination)
+    used = np.unique(np.concatenate([tree_rows(seed, tree, len(x_pool), psi)[1] for tree in range(n_trees)]))
+    sample = pd.DataFrame(x_pool[used] * np.array(scaler.stds) + np.array(scaler.means), columns=features)
+    model = IsolationForestModel(features, scaler, nodes, psi, n_trees, seed, contamination, rows=n, sample=sample)
     # the threshold search reads the training scores several times: score once
     raw = train.select(model.score_column().alias("s")).persist(StorageLevel.MEMORY_AND_DISK)
     model.tau = exact_quantile(raw, "s", 1.0 - contamination, n)

@@ -50,12 +50,16 @@ SSH_MIN_QUIET = 50
 
 
 # ----------------------------------------------------------------------- web
+def web_forest(windows: DataFrame) -> IsolationForestModel:
+    """A forest trained on all given host-hours."""
+    return fit_isolation_forest(windows, FE.WEB_INPUTS, ["host", "hour"], n_trees=WEB.n_trees,
+                                contamination=WEB.contamination, seed=SEED)
+
+
 def fit_web(spark: SparkSession, root: str) -> tuple[DataFrame, IsolationForestModel]:
     """Host-hour windows (persisted) and a forest trained on all of them."""
     windows = reuse(LogTables(spark, root).web_windows())
-    model = fit_isolation_forest(windows, FE.WEB_INPUTS, ["host", "hour"], n_trees=WEB.n_trees,
-                                 contamination=WEB.contamination, seed=SEED)
-    return windows, model
+    return windows, web_forest(windows)
 
 
 def score_web(windows: DataFrame, model: IsolationForestModel) -> DataFrame:
@@ -171,28 +175,32 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
                          FIREWALL.holdout, SEED)
 
 
-def _firewall_sets(spark: SparkSession, root: str):
+def firewall_sets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All flows, the allowed ones with ``held_out``, and the evaluation set."""
     flows, baseline = firewall_baseline(spark, root)
     split = reuse(holdout_flags(baseline, ["file_path", "line_no"], FIREWALL.holdout, SEED))
     held = split.filter("held_out").select("file_path", "line_no", F.lit(1).alias("true_label"), *FE.FIREWALL_INPUTS)
     anomalies = flows.filter(L.firewall_truth_label(F.col("action")) == 1).select(
         "file_path", "line_no", F.lit(-1).alias("true_label"), *FE.FIREWALL_INPUTS)
-    return split, held.unionByName(anomalies)
+    return flows, split, held.unionByName(anomalies)
 
 
 def evaluation_set(spark: SparkSession, root: str) -> DataFrame:
     """Held-out allowed flows (1) plus every non-allow flow (-1), with keys and raw inputs."""
-    _, ev = _firewall_sets(spark, root)
-    return ev
+    return firewall_sets(spark, root)[2]
 
 
 def fit_firewall(spark: SparkSession, root: str) -> tuple[DataFrame, IsolationForestModel]:
-    split, ev = _firewall_sets(spark, root)
+    _, split, ev = firewall_sets(spark, root)
+    return ev, firewall_forest(split)
+
+
+def firewall_forest(split: DataFrame) -> IsolationForestModel:
+    """A forest trained on the allowed flows that are not held out."""
     scaler = StandardScaler.fit(split, FE.FIREWALL_INPUTS)
     train = split.filter(~F.col("held_out"))
-    model = fit_isolation_forest(train, FE.FIREWALL_INPUTS, ["file_path", "line_no"], n_trees=FIREWALL.n_trees,
-                                 contamination=FIREWALL.contamination, seed=SEED, scaler=scaler)
-    return ev, model
+    return fit_isolation_forest(train, FE.FIREWALL_INPUTS, ["file_path", "line_no"], n_trees=FIREWALL.n_trees,
+                                contamination=FIREWALL.contamination, seed=SEED, scaler=scaler)
 
 
 def _metrics(ev: DataFrame) -> dict:
@@ -234,31 +242,43 @@ def baseline_selection(spark: SparkSession, root: str) -> DataFrame:
     return ssh_baseline(windows).select("source_ip", "window_start", "burst_score", "pseudo_label")
 
 
-def fit_ssh(spark: SparkSession, root: str) -> tuple[DataFrame, IsolationForestModel]:
-    windows = reuse(LogTables(spark, root).ssh_windows())
+def ssh_forest(windows: DataFrame) -> tuple[DataFrame, IsolationForestModel]:
+    """The quiet windows with ``held_out``, and a forest trained on those that are not."""
     keys = ["source_ip", "window_start"]
     baseline = reuse(ssh_baseline(windows))
     filled = baseline.select(*keys, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f)
                                       for f in FE.SSH_INPUTS])
     scaler = StandardScaler.fit(filled, FE.SSH_INPUTS)
     split = reuse(holdout_flags(baseline, keys, SSH.holdout, SEED))
-    model = fit_isolation_forest(split.filter(~F.col("held_out")), FE.SSH_INPUTS, keys, n_trees=SSH.n_trees,
-                                 contamination=SSH.contamination, seed=SEED, scaler=scaler)
-    cols = [*keys, "pseudo_reason", *FE.SSH_INPUTS]
+    return split, fit_isolation_forest(split.filter(~F.col("held_out")), FE.SSH_INPUTS, keys, n_trees=SSH.n_trees,
+                                       contamination=SSH.contamination, seed=SEED, scaler=scaler)
+
+
+def ssh_evaluation(windows: DataFrame, split: DataFrame) -> DataFrame:
+    """Held-out quiet windows (1) and all attack windows (-1)."""
+    cols = ["source_ip", "window_start", "pseudo_reason", *FE.SSH_INPUTS]
     held = split.filter("held_out").select(*cols, F.lit(1).alias("true_label"))
     attacks = windows.filter(F.col("pseudo_label") == 1).select(*cols, F.lit(-1).alias("true_label"))
-    return held.unionByName(attacks), model
+    return held.unionByName(attacks)
+
+
+def fit_ssh(spark: SparkSession, root: str) -> tuple[DataFrame, IsolationForestModel]:
+    """The evaluation set and the fitted forest."""
+    windows = reuse(LogTables(spark, root).ssh_windows())
+    split, model = ssh_forest(windows)
+    return ssh_evaluation(windows, split), model
 
 
 def ssh_detector(spark: SparkSession, root: str) -> DataFrame:
     """Held-out quiet windows and all attack windows scored by a 200-tree forest."""
-    ev, model = fit_ssh(spark, root)
-    scored = model.transform(ev).select("source_ip", "window_start", "true_label", "pseudo_reason",
-                                        "anomaly_score", "prediction")
+    windows = reuse(LogTables(spark, root).ssh_windows())
+    split, model = ssh_forest(windows)
+    scored = model.transform(ssh_evaluation(windows, split)).select(
+        "source_ip", "window_start", "true_label", "pseudo_reason", "anomaly_score", "prediction")
     out = storage_dir(spark, "ssh_detector")
     if out:
         scored = reuse(scored)
-        sinks.write_table(LogTables(spark, root).ssh_windows(), f"{out}/window_features")
+        sinks.write_table(windows, f"{out}/window_features")
         model.save(spark, f"{out}/model")
         sinks.write_table(scored, f"{out}/evaluation")
         sinks.write_json_document(spark, _metrics(scored), f"{out}/metrics")
