@@ -1,10 +1,12 @@
 """Page texts, chat formatting and neighbour search against plain versions on rows made up here."""
 
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 from tidewatch.llm import chat, neighbours, pages
+from tidewatch.llm.lstm import Labeller
 
 
 def test_blocks_follow_broken_markup():
@@ -66,3 +68,14 @@ def test_neighbours_recall_and_odd_vectors(spark):
         assert [r for r, _, _ in own] == list(range(1, 11)) and all(abs(away[i] - s) < 1e-9 for _, i, s in own)
         hits, total = hits + len({i for _, i, _ in own} & set(best.tolist())), total + 10
     assert hits >= 0.9 * total
+
+
+def test_a_page_with_a_long_table_reads_the_same_among_small_ones():
+    model = Labeller.new(pages.PATH_SLOTS + pages.WORD_SLOTS + 6, 4, np.random.default_rng(1)).single_precision()
+    table = "<table>" + "".join(f"<tr><td>cell {i}</td></tr>" for i in range(20_000)) + "</table>"
+    small = [f"<body><p>Text {i} of a page.</p><nav><a>Link</a></nav></body>" for i in range(300)]
+    tracemalloc.start()
+    together = pages.main_texts(model, [*small, table], pages.Slots())
+    assert tracemalloc.get_traced_memory()[1] < 500 << 20
+    tracemalloc.stop()
+    assert together == [pages.main_texts(model, [page], pages.Slots())[0] for page in [*small, table]]

@@ -8,7 +8,6 @@ position, so a window needs look-ups and sums only.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,6 @@ FILTERS = 8
 SAMPLE = 400
 FOLDS, HELD_OUT = 3, 1
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # Windows looked at together.
 GROUP = 512
 
@@ -86,7 +84,7 @@ def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[start:start + offsets[-1]], offsets
 
 
-def fit(texts: list[str], languages: list[str], steps: int = 350, batch: int = 256, rate: float = 0.05) -> LanguageModel:
+def fit(texts: list[str], languages: list[str], steps: int = 500, batch: int = 256, rate: float = 0.05) -> LanguageModel:
     """Train on windows of labelled texts; without any there is no language to predict."""
     names = sorted(set(languages))
     rng = np.random.default_rng(11)
@@ -136,7 +134,7 @@ def predict(model: LanguageModel, texts: pa.Array) -> list[pa.Array]:
         for k in range(len(model.languages)):
             sums = np.bincount(owners[part] - first, np.log(chance[:, k] + 1e-9))
             total[first:first + len(sums), k] += sums
-    lettered = np.array([bool(LETTER.search(t)) for t in texts.to_pylist()], bool)
+    lettered = np.array([any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
     if not model.languages:
         return [pa.array([UNKNOWN] * len(texts)), pa.array(np.zeros(len(texts)))]
     chance = softmax(total / np.maximum(np.bincount(owners, minlength=len(texts)), 1)[:, None])

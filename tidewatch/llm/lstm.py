@@ -34,8 +34,11 @@ class Labeller:
         return [self.inputs, self.recurrent, self.bias, self.out]
 
 
-def run(model: Labeller, side: int, items: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, list]:
-    """States of one direction; items is time x batch x features. Places past a sequence's end keep state zero."""
+def run(model: Labeller, side: int, items: np.ndarray, inside: np.ndarray, learn: bool = True) -> tuple[np.ndarray, list]:
+    """States of one direction; items is time x batch x features. Places past a sequence's end keep state zero.
+
+    To ``learn``, what the steps computed is returned too.
+    """
     units = model.recurrent.shape[1]
     projected = items @ model.inputs[side] + model.bias[side]
     state = np.zeros((items.shape[1], units), projected.dtype)
@@ -51,13 +54,14 @@ def run(model: Labeller, side: int, items: np.ndarray, inside: np.ndarray) -> tu
         squashed = np.tanh(cell)
         state = opened[:, 2 * units:] * squashed * mask
         states[t] = state
-        trace.append((t, before, opened, new, squashed, mask))
+        if learn:
+            trace.append((t, before, opened, new, squashed, mask))
     return states, trace
 
 
 def predict(model: Labeller, items: np.ndarray, inside: np.ndarray) -> np.ndarray:
     """Probability of each item, time x batch."""
-    both = np.concatenate([run(model, side, items, inside)[0] for side in (0, 1)], axis=2)
+    both = np.concatenate([run(model, side, items, inside, learn=False)[0] for side in (0, 1)], axis=2)
     return sigmoid(both @ model.out[:-1] + model.out[-1])
 
 

@@ -27,6 +27,10 @@ TRAINING_PAGES = 2000
 TRAINING_TEXTS = 200
 # Pages read together.
 TOGETHER = 256
+# Places for blocks in such a group: its pages times the blocks of the longest. A longer page forms a group of its own.
+MOST_PLACES = 16_384
+# Longer pages are not drawn for training; every page is read whole.
+LONGEST_TRAINING_PAGE = 20_000
 
 # Comments, scripts and styles (these run to the end of the page if nothing closes them), other tags, declarations.
 MARKUP = re.compile(
@@ -199,8 +203,10 @@ def main_texts(model: Labeller, sources: list[str], slots: Slots) -> list[str]:
     found = [blocks(s) for s in sources]
     order = sorted((i for i, f in enumerate(found) if f), key=lambda i: len(found[i]))
     out = [""] * len(sources)
-    for start in range(0, len(order), TOGETHER):
-        group = order[start:start + TOGETHER]
+    while order:
+        # From the longest page on, so that few pages are padded to a long one.
+        size = min(TOGETHER, max(1, MOST_PLACES // len(found[order[-1]])))
+        group, order = order[-size:], order[:-size]
         chances = predict(model, *sequences([describe(found[i], slots) for i in group]))
         for column, i in enumerate(group):
             out[i] = "\n".join(text for (text, _, _), chance in zip(found[i], chances[:, column]) if chance >= 0.5)
@@ -222,8 +228,10 @@ def extract_main_text(pages: DataFrame, model: Labeller, source: str = "html", k
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every page."""
     pages = spark.read.parquet(f"{tables}/pages.parquet")
-    drawn = pages.where("html is not null").select(F.substring("html", 1, 20_000).alias("html"), F.xxhash64("page_id", "html").alias("draw")) \
-        .orderBy("draw").limit(TRAINING_TEXTS).collect()
-    texts = [text for row in drawn for text, _, _ in blocks(row["html"])]
+    draw = F.xxhash64("page_id", "html").alias("draw")
+    usable = pages.where(F.length("html") <= LONGEST_TRAINING_PAGE)
+    # Hashes are ranked alone, so that only the pages drawn leave their tasks.
+    drawn = usable.join(F.broadcast(usable.select(draw).orderBy("draw").limit(TRAINING_TEXTS)), draw == F.col("draw"), "left_semi").select("html", draw)
+    texts = [text for row in sorted(drawn.collect(), key=lambda r: r["draw"])[:TRAINING_TEXTS] for text, _, _ in blocks(row["html"])]
     return extract_main_text(pages, fit(texts), keep=["page_id", "url"]) \
         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
