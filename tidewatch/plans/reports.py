@@ -72,9 +72,8 @@ def write_daily_tables(spark: SparkSession, root: str, out_dir: str) -> DataFram
     raw, pred = daily_records(LogTables(spark, root))
     sinks.write_partitioned(raw, f"{out_dir}/raw_logs", ["model_type", "day"])
     sinks.write_partitioned(pred, f"{out_dir}/predictions", ["model", "day"])
-    raw_back = spark.read.parquet(f"{out_dir}/raw_logs")
-    pred_back = spark.read.parquet(f"{out_dir}/predictions")
-    return _partition_counts(raw_back, pred_back.withColumnRenamed("model", "model_type"))
+    # Counted from the input: the folder may also hold partitions of earlier ones.
+    return _partition_counts(raw, pred.drop("model_type").withColumnRenamed("model", "model_type"))
 
 
 def _partition_counts(raw: DataFrame, pred: DataFrame) -> DataFrame:
@@ -108,20 +107,21 @@ def recovered_status(message: Column) -> Column:
     return F.when(ok, token.try_cast("int"))
 
 
-def _unlabelled() -> Column:
+def unlabelled() -> Column:
+    """Records whose status label is missing or 'other'."""
     return F.col("status_label").isNull() | (F.col("status_label") == "other")
 
 
 def repair_web_status(raw_web: DataFrame) -> DataFrame:
     """Raw web records labelled null or 'other', with the status recovered where possible."""
-    need = raw_web.filter(_unlabelled())
+    need = raw_web.filter(unlabelled())
     code = F.coalesce(F.col("http_status"), recovered_status(F.col("message")))
     return need.withColumn("http_status", code).withColumn("status_label", L.web_status_label(F.col("http_status")))
 
 
 def repair_ssh_status(raw_ssh: DataFrame) -> DataFrame:
     """Raw SSH records labelled null or 'other', with the event type re-derived from the message."""
-    need = raw_ssh.filter(_unlabelled())
+    need = raw_ssh.filter(unlabelled())
     m = F.col("message")
     derived = (F.when(m.contains("Accepted "), "accepted_login")
                .when(m.contains("Failed password for invalid user"), "failed_login_invalid")
@@ -136,7 +136,7 @@ def repair_ssh_status(raw_ssh: DataFrame) -> DataFrame:
 
 def repaired_days(raw: DataFrame, repaired: DataFrame) -> DataFrame:
     """All records of the days that have a repaired record, the repaired ones in place of the originals."""
-    whole = raw.filter(~_unlabelled()).unionByName(repaired).withColumn("day", utc_day(F.col("ts")))
+    whole = raw.filter(~unlabelled()).unionByName(repaired).withColumn("day", utc_day(F.col("ts")))
     affected = repaired.select(utc_day(F.col("ts")).alias("_day")).distinct()
     return whole.join(affected, F.col("day").eqNullSafe(F.col("_day")), "left_semi")
 
