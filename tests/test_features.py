@@ -1,10 +1,11 @@
-"""Window and running features against plain-Python versions."""
+"""Window and running features of made-up lines, with results worked out by hand."""
 
 import datetime as dt
 import random
 
-import brute as B
-from linehelp import lines_df
+from linehelp import line_rows, lines_df
+from pyspark.sql import functions as F
+from tidewatch.functions import labels as L
 from tidewatch.operators import features as FE
 from tidewatch.operators import parsing as P
 from tidewatch.sources.tables import distinct_lines
@@ -88,41 +89,49 @@ def made_up_auth_rows(n=300, seed=3):
     return rows
 
 
-def test_ssh_window_features_and_labels(spark):
-    rows = made_up_auth_rows()
-    ev = P.ssh_events(distinct_lines(lines_df(spark, rows)), None)
-    got = {(r.source_ip, r.window_start.replace(tzinfo=UTC)): r.asDict()
-           for r in FE.with_pseudo_labels(FE.ssh_window_features(ev)).collect()}
-    want = B.ssh_windows(B.auth_events(rows))
-    assert set(got) == set(want)
-    for k, w in want.items():
-        for c, v in w.items():
-            g = got[k][c]
-            if isinstance(v, dt.datetime):
-                assert g.replace(tzinfo=UTC) == v
-            elif isinstance(v, str):
-                assert g == v
-            else:
-                assert abs(g - v) < 1e-9, (k, c)
-
-
-def test_ssh_running_features_last_row_equals_window(spark):
-    rows = made_up_auth_rows()
-    ev = P.ssh_auth_events(distinct_lines(lines_df(spark, rows)), 2026, ("file_mtime",)) \
+# Made-up lines of one source: five events in one window, and one in the next.
+SSH_LINES = ["10:00:00 gw sshd[1]: Failed password for root from 10.0.0.1 port 1000 ssh2",
+             "10:02:00 gw sshd[1]: Failed password for invalid user bob from 10.0.0.1 port 1001 ssh2",
+             "10:04:00 gw sshd[1]: Accepted password for root from 10.0.0.1 port 1000 ssh2",
+             "10:05:00 gw sshd[1]: Invalid user eve from 10.0.0.1",
+             "10:06:00 gw sshd[1]: Did not receive identification string from 10.0.0.1",
+             "10:10:00 gw sshd[1]: Failed password for root from 10.0.0.1 port 1000 ssh2"]
+
+
+def test_ssh_window_features_of_six_events(spark):
+    lines = lines_df(spark, line_rows("auth/s/gw/auth.log.anon", [f"Apr  9 {line}" for line in SSH_LINES]))
+    rows = FE.with_pseudo_labels(FE.ssh_window_features(P.ssh_events(distinct_lines(lines), None))).orderBy("window_start").collect()
+    inputs = ["connection_count", "failed_login_count", "auth_failure_count", "invalid_user_count", "accepted_login_count", "command_count",
+              "unique_users", "unique_passwords", "source_port_count", "failure_rate", "invalid_user_rate", "success_after_fail", "burst_score"]
+    assert [[r[c] for c in inputs] for r in rows] == [
+        [1, 2, 0, 2, 1, 0, 3, 0, 2, 2 / 3, 0.5, 1 / 3, 0.5],
+        [0, 1, 0, 0, 0, 0, 1, 0, 1, 1.0, 0.0, 0.0, 1.0]]
+    at = lambda minute: dt.datetime(2026, 4, 9, 10, minute)
+    assert [(r.window_start.replace(tzinfo=None), r.first_seen.replace(tzinfo=None), r.last_seen.replace(tzinfo=None)) for r in rows] \
+        == [(at(0), at(0), at(6)), (at(10), at(10), at(10))]
+    assert {(r.pseudo_reason, r.pseudo_label) for r in rows} == {("low_activity", 0)}
+
+
+def test_behaviours_begin_at_their_limits(spark):
+    # failed, invalid, users, connections, commands, suspicious, accepted -> what the window shows
+    cases = [((7, 3, 5, 11, 7, 0, 0), "low_activity"), ((8, 0, 1, 0, 0, 0, 0), "brute_force"), ((0, 4, 0, 0, 0, 0, 0), "user_enumeration"),
+             ((0, 0, 6, 0, 0, 0, 0), "user_enumeration"), ((0, 0, 0, 12, 0, 0, 0), "connection_burst"), ((0, 0, 0, 0, 8, 0, 0), "post_login_activity"),
+             ((0, 0, 0, 0, 0, 1, 0), "suspicious_command"), ((0, 0, 0, 0, 1, 0, 1), "honeypot_session"), ((0, 0, 0, 0, 0, 0, 1), "low_activity"),
+             ((9, 9, 9, 99, 9, 9, 9), "brute_force+user_enumeration+connection_burst+post_login_activity+suspicious_command+honeypot_session")]
+    frame = spark.createDataFrame([(*counts, want) for counts, want in cases], "a int, b int, c int, d int, e int, f int, g int, want string")
+    for row in frame.withColumn("got", L.pseudo_reason(*map(F.col, "abcdefg"))).withColumn("label", L.pseudo_label(F.col("got"))).collect():
+        assert row.got == row.want and row.label == (row.want != "low_activity")
+
+
+def test_the_last_running_features_are_those_of_the_window(spark):
+    ev = P.ssh_auth_events(distinct_lines(lines_df(spark, made_up_auth_rows())), 2026, ("file_mtime",)) \
           .selectExpr("*", "CAST(NULL AS STRING) AS password", "0 AS is_suspicious_command")
-    run = FE.ssh_running_features(ev, chunk_lines=5).collect()
-    windows = B.ssh_windows(B.auth_events(rows))
     last = {}
-    for r in run:
-        k = (r.source_ip, r.window_start.replace(tzinfo=UTC))
-        if k not in last or r.window_events > last[k].window_events:
-            last[k] = r
-    assert set(last) == set(windows)
-    for k, r in last.items():
-        w = windows[k]
-        assert r.window_events == sum(w[c] for c in ["connection_count", "failed_login_count",
-                                                     "accepted_login_count"]) + w["invalid_user_count"] - \
-            sum(1 for e in B.auth_events(rows) if (e["source_ip"], e["timestamp"].replace(
-                minute=e["timestamp"].minute // 10 * 10, second=0)) == k and e["event_type"] == "failed_login_invalid")
-        for c in ["failed_login_count", "unique_users", "source_port_count", "burst_score", "failure_rate"]:
-            assert abs(getattr(r, c) - w[c]) < 1e-9, (k, c)
+    for r in FE.ssh_running_features(ev, chunk_lines=5).orderBy("window_events").collect():
+        last[r.source_ip, r.window_start] = r
+    windows = FE.ssh_window_features(ev, {"events": F.count("*")}).collect()
+    assert set(last) == {(w.source_ip, w.window_start) for w in windows}
+    for w in windows:
+        r = last[w.source_ip, w.window_start]
+        assert r.window_events == w.events
+        assert all(abs(r[c] - w[c]) < 1e-9 for c in FE.SSH_INPUTS)

@@ -49,22 +49,28 @@ def test_parsers(spark, root):
     web = B.web_events(_lines(root, "web_access_lines"))
     _check([r.asDict() for r in EV.web_events(spark, root).collect()], web, ["file_path", "line_no"],
            ["host", "time", "method", "url", "status", "bytes", "hour"])
-    auth = B.auth_events(_lines(root, "auth_log_lines"))
-    _check([r.asDict() for r in EV.ssh_auth_events(spark, root).collect()], auth, ["file_path", "line_no"],
-           ["timestamp", "source_ip", "source_port", "sensor_ip", "event_type", "username"])
-    hp = _lines(root, "honeypot_lines")
-    _check([r.asDict() for r in EV.session_attribution(spark, root).collect()], B.session_attribution(hp),
-           ["file_path", "line_no"], ["session_id", "bound_ip", "bound_port", "context_ip"])
     _check([r.asDict() for r in EV.firewall_flows(spark, root).collect()],
            B.firewall_flows(_lines(root, "firewall_lines")), ["file_path", "line_no"], B.FW_NAMES)
 
 
-def test_windows(spark, root):
-    ev = B.auth_events(_lines(root, "auth_log_lines")) + _honeypot_events(spark, root)
-    sw = B.ssh_windows(ev)
-    _check([r.asDict() for r in EV.ssh_pseudo_labels(spark, root).collect()],
-           [dict(source_ip=k[0], window_start=k[1], **v) for k, v in sw.items()], ["source_ip", "window_start"],
-           ["pseudo_reason", "pseudo_label"])
+def test_auth_events_say_what_their_lines_say(spark, root):
+    said = {"failed_login": "Failed password for ", "failed_login_invalid": "Failed password for invalid user ", "invalid_user": "Invalid user ",
+            "accepted_login": "Accepted ", "auth_failure": "authentication failure;", "connection_scan": "Did not receive identification string",
+            "connection_closed": "Connection closed by "}
+    lines = {(r["file_path"], r["line_no"]): r["value"] for r in _lines(root, "auth_log_lines")}
+    events = EV.ssh_auth_events(spark, root).collect()
+    assert {r.event_type for r in events} == set(said)
+    for r in events:
+        line = lines[r.file_path, r.line_no]
+        assert said[r.event_type] in line and r.source_ip in line and (r.username or "") in line
+        assert f"{r.timestamp:%b} {r.timestamp.day:2d} {r.timestamp:%H:%M:%S} {r.sensor_ip} " in line
+
+
+def test_every_ssh_window_has_one_label(spark, root):
+    windows = {(r.source_ip, int(r.timestamp.timestamp()) // 600) for r in EV.ssh_events(spark, root).collect() if r.source_ip and r.timestamp}
+    labels = EV.ssh_pseudo_labels(spark, root).collect()
+    assert len(labels) == len(windows) and {(r.source_ip, int(r.window_start.timestamp()) // 600) for r in labels} == windows
+    assert all(r.pseudo_label == (r.pseudo_reason != "low_activity") for r in labels) and {r.pseudo_label for r in labels} == {0, 1}
 
 
 def test_score_records_rules_and_threshold(spark, root):

@@ -80,20 +80,21 @@ def test_web_events_match_plain_python(spark):
         assert g["hour"].replace(tzinfo=dt.timezone.utc) == w["hour"]
 
 
-def test_auth_events_match_plain_python(spark):
+def test_auth_events(spark):
     rows = _rows("auth/s/gw-1/auth.log.anon", AUTH_LINES)
-    got = {(r.file_path, r.line_no): r.asDict() for r in
-           P.ssh_auth_events(distinct_lines(lines_df(spark, rows))).collect()}
-    want = {(r["file_path"], r["line_no"]): r for r in B.auth_events(rows)}
-    assert set(got) == set(want)
-    types = {k[1]: got[k]["event_type"] for k in got}
-    assert types == {1: "failed_login_invalid", 2: "failed_login", 3: "invalid_user", 4: "accepted_login",
-                     5: "auth_failure", 6: "auth_failure", 7: "connection_scan", 8: "connection_closed"}
-    for k, w in want.items():
-        for c in ("source_ip", "source_port", "sensor_ip", "username"):
-            assert got[k][c] == w[c], (k, c)
-    assert got[("auth/s/gw-1/auth.log.anon", 5)]["username"] is None
-    assert got[("auth/s/gw-1/auth.log.anon", 6)]["username"] == "bob"
+    got = P.ssh_auth_events(distinct_lines(lines_df(spark, rows))).collect()
+    at = lambda day, *clock: dt.datetime(2026, 4, day, *clock, tzinfo=dt.timezone.utc)
+    columns = ("event_type", "source_ip", "source_port", "username")
+    assert {r.line_no: (*[r[c] for c in columns], r.timestamp.replace(tzinfo=dt.timezone.utc)) for r in got} == {
+        1: ("failed_login_invalid", "10.1.0.9", 2020, "josé", at(8, 5, 39, 41)),
+        2: ("failed_login", "10.100.0.37", 20773, "root", at(13, 12, 55, 41)),
+        3: ("invalid_user", "10.2.0.1", None, "admin", at(13, 12, 56)),
+        4: ("accepted_login", "10.3.0.1", 5555, "deploy", at(13, 12, 57)),
+        5: ("auth_failure", "10.4.0.1", None, None, at(13, 12, 58)),
+        6: ("auth_failure", "10.4.0.2", None, "bob", at(13, 12, 58, 30)),
+        7: ("connection_scan", "10.5.0.1", None, None, at(13, 12, 59)),
+        8: ("connection_closed", "10.6.0.1", None, None, at(13, 13, 0))}
+    assert len(got) == 8 and {r.sensor_ip for r in got} == {"gw-1"}
 
 
 def test_honeypot_events_and_binding(spark):
@@ -117,6 +118,8 @@ def test_honeypot_events_and_binding(spark):
     assert att[2].bound_ip == "10.9.0.1" and att[2].bound_port == 4000
     assert att[5].bound_ip is None and att[5].context_ip == "10.9.9.9"
     assert att[8].bound_ip == "10.8.0.1"
+    assert {k: (r.session_id, r.bound_port) for k, r in att.items()} == {
+        2: (1, 4000), 3: (1, 4000), 4: (1, 4000), 5: (2, None), 6: (3, None), 8: (1, 5000), 10: (1, 5000)}
 
 
 def test_honeypot_session_summary(spark, scratch):
