@@ -30,7 +30,7 @@ from tidewatch.operators.stats import StandardScaler, global_row_number, holdout
 from tidewatch.operators import parsing as P
 from tidewatch.plans.catalog import LogTables
 from tidewatch.sources import tables as TB
-from tidewatch.session import reuse, storage_dir
+from tidewatch.session import reuse, run_folder
 from tidewatch.sources import sinks
 
 SEED = 42
@@ -94,7 +94,7 @@ def run_web_detector(spark: SparkSession, root: str, out_dir: str | None) -> Dat
 
 def web_detector(spark: SparkSession, root: str) -> DataFrame:
     """Every host-hour scored by a 200-tree forest at 5% contamination, with its verdict."""
-    scored = run_web_detector(spark, root, storage_dir(spark, "web_detector"))
+    scored = run_web_detector(spark, root, run_folder(spark, "web_detector"))
     return scored.select("host", "hour", *FE.WEB_INPUTS, "anomaly_score", "is_anomaly", "verdict")
 
 
@@ -107,7 +107,7 @@ def ranked_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """All scored host-hours, most anomalous first; the flagged subset is also written."""
     windows, model = fit_web(spark, root)
     ranked = _ranked(score_web(windows, model)).select("rank", "host", "hour", "anomaly_score", "verdict")
-    out = storage_dir(spark, "ranked_anomalies")
+    out = run_folder(spark, "ranked_anomalies")
     if out:
         sinks.write_table(ranked, f"{out}/ranked")
         sinks.write_table(ranked.filter(F.col("verdict") == "ANOMALY"), f"{out}/flagged")
@@ -139,7 +139,7 @@ def iforest_score(spark: SparkSession, root: str) -> DataFrame:
 def detector_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Save the web detector as data, reload it in a new session and score with both."""
     windows, model = fit_web(spark, root)
-    path = storage_dir(spark, "web_detector_model")
+    path = run_folder(spark, "web_detector_model")
     model.save(spark, path)
     fresh = spark.newSession()
     loaded = IsolationForestModel.load(fresh, path)
@@ -215,7 +215,7 @@ def firewall_detector(spark: SparkSession, root: str) -> DataFrame:
     ev, model = fit_firewall(spark, root)
     scored = model.transform(ev).select("file_path", "line_no", "true_label", "anomaly_score", "prediction",
                                         *FE.FIREWALL_INPUTS)
-    out = storage_dir(spark, "firewall_detector")
+    out = run_folder(spark, "firewall_detector")
     if out:
         scored = reuse(scored)
         model.save(spark, f"{out}/model")
@@ -275,7 +275,7 @@ def ssh_detector(spark: SparkSession, root: str) -> DataFrame:
     split, model = ssh_forest(windows)
     scored = model.transform(ssh_evaluation(windows, split)).select(
         "source_ip", "window_start", "true_label", "pseudo_reason", "anomaly_score", "prediction")
-    out = storage_dir(spark, "ssh_detector")
+    out = run_folder(spark, "ssh_detector")
     if out:
         scored = reuse(scored)
         sinks.write_table(windows, f"{out}/window_features")
@@ -305,7 +305,7 @@ def detector_comparison(spark: SparkSession, root: str) -> DataFrame:
     ]
     out = spark.createDataFrame(rows, "model string, rows bigint, anomalous bigint, normal bigint, "
                                       "predicted_anomalies bigint, roc_auc double, pr_auc double")
-    target = storage_dir(spark, "detector_comparison")
+    target = run_folder(spark, "detector_comparison")
     if target:
         sinks.write_table(out, f"{target}/comparison")
         sinks.write_json_document(spark, {r[0]: dict(zip(["rows", "anomalous", "normal", "predicted_anomalies",

@@ -8,7 +8,6 @@ slot from these counts. No panel reads the logs by itself.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from tidewatch.functions.text import epoch_floor, utc_day
 from tidewatch.operators.reports import term_of
 from tidewatch.plans.catalog import LogTables
 from tidewatch.plans.reports import raw_records, risk_band
-from tidewatch.session import reuse, storage_dir
+from tidewatch.session import reuse, run_folder
 from tidewatch.sources import sinks
 
 SLOT_SECONDS = 900
@@ -128,7 +127,7 @@ def dashboard_history(spark: SparkSession, root: str, start: dt.datetime | None
         return records.where(F.col(time) < F.lit(until)) if until else records
 
     raw, predictions = (chosen(matching(df, filters or {}), first, last, "ts") for df in (raw_records(tables), tables.score_records()))
-    folder = out or storage_dir(spark, f"panel_history/{uuid.uuid4().hex}")
+    folder = out or run_folder(spark, "panel_history")
     history = panel_history(raw, predictions)
     sinks.write_partitioned(history.withColumn("day", utc_day(F.col("slot"))).repartition("day"), folder, ["day"])
     stored = spark.read.schema(StructType([*history.schema, StructField("day", DateType())])).parquet(folder)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions import labels as L
 from tidewatch.plans.reports import repair_ssh_status, repair_web_status, unlabelled, write_daily_tables
-from tidewatch.session import storage_dir
+from tidewatch.session import run_folder
 from tidewatch.sources import sinks
 
 # Stored tables, each with the column that names a record's source.
@@ -63,10 +61,10 @@ def repair_stored_records(spark: SparkSession, root: str, out: str | None = None
     Without ``out``, the daily tables are first written to a new folder. One row per table, source, day and label as read
     back after the repair, with all its records and those whose label was changed. Repairing again changes no label.
     """
-    folder = out or storage_dir(spark, f"stored/{uuid.uuid4().hex}")
+    folder = out or run_folder(spark, "stored")
     if not out:
         write_daily_tables(spark, root, folder)
-    staged = storage_dir(spark, f"repairs/{uuid.uuid4().hex}")
+    staged = run_folder(spark, "repairs")
     counts = []
     for category, (name, source) in TABLES.items():
         changes = repair_table(spark, f"{folder}/{name}", category, f"{staged}/{name}").withColumnsRenamed({c: f"_{c}" for c in ("model_type", "day", "status_label")})

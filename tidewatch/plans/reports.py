@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tidewatch.functions.text import epoch_floor, utc_day
 from tidewatch.operators import parsing as P
 from tidewatch.operators import reports as RP
 from tidewatch.plans.catalog import LogTables
-from tidewatch.session import reuse, storage_dir
+from tidewatch.session import reuse, run_folder
 from tidewatch.sources import sinks
 from tidewatch.sources import tables as TB
 
@@ -90,7 +89,7 @@ def write_daily_partitions(spark: SparkSession, root: str, out: str | None = Non
     session's shared storage; the result is one row per partition with its
     record count.
     """
-    return write_daily_tables(spark, root, out or storage_dir(spark, f"daily/{uuid.uuid4().hex}"))
+    return write_daily_tables(spark, root, out or run_folder(spark, "daily"))
 
 
 # ------------------------------------------------------------------ repairs
@@ -143,7 +142,7 @@ def repaired_days(raw: DataFrame, repaired: DataFrame) -> DataFrame:
 
 def _write_repaired(spark: SparkSession, raw: DataFrame, repaired: DataFrame, name: str, out: str | None) -> None:
     sinks.write_partitioned(repaired_days(raw, repaired),
-                            out or storage_dir(spark, f"repaired/{name}/{uuid.uuid4().hex}"), ["day"])
+                            out or run_folder(spark, f"repaired/{name}"), ["day"])
 
 
 def backfill_web_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +14,7 @@ from tidewatch.operators import evaluation as E
 from tidewatch.operators import features as FE
 from tidewatch.plans import detectors as D
 from tidewatch.plans.catalog import LogTables
-from tidewatch.session import reuse, storage_dir
+from tidewatch.session import reuse, run_folder
 from tidewatch.sources import sinks
 
 CUT = dt.datetime(2026, 4, 13, tzinfo=dt.timezone.utc)
@@ -68,7 +67,7 @@ def detector_figures(spark: SparkSession, root: str, out: str | None = None) ->
     correlations = reduce(DataFrame.unionByName, [
         correlation_figure(scored, inputs).withColumn("model", F.lit(name)) for name, (scored, inputs) in everything.items()]) \
         .join(judged.select("model").distinct(), "model", "left_semi")
-    folder = out or storage_dir(spark, f"detector_figures/{uuid.uuid4().hex}")
+    folder = out or run_folder(spark, "detector_figures")
     sinks.write_partitioned(figures(judged, correlations), f"{folder}/figures", ["model"])
     reports = [E.classification_report(E.confusion(judged.where(F.col("model") == name), F.col("pos"), F.col("score") > 0))
                .withColumn("model", F.lit(name)) for name in sets]
@@ -86,7 +85,7 @@ def forward_validation(spark: SparkSession, root: str, cut: dt.datetime = CUT, o
     without training rows gives no rows.
     """
     tables = LogTables(spark, root)
-    folder = out or storage_dir(spark, f"forward_validation/{uuid.uuid4().hex}")
+    folder = out or run_folder(spark, "forward_validation")
     web, ssh = reuse(tables.web_windows()), reuse(tables.ssh_windows())
     before = lambda windows, time: windows.where(F.col(time) < F.lit(cut))
     studies = [("web", web, "hour", L.web_truth_label(F.col("error_rate")), D.web_forest(before(web, "hour"))),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +47,11 @@ def storage_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/tidewatch/{name}"
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new shared folder for what one run of a job writes, so that no other run replaces it."""
+    return storage_dir(spark, f"{name}/{uuid.uuid4().hex}")
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame that a job reads more than once.
 
