@@ -1,6 +1,8 @@
 """Stream equals batch: running features over micro-batches and across a restart."""
 
 import datetime as dt
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 from test_features import made_up_web_rows
@@ -142,3 +144,17 @@ def test_each_attack_behaviour_alerts_once_at_the_event_that_shows_it(spark, scr
         assert len(got) == len(want)
         assert {(r.source_ip, r.window_start, r.behaviour): (r.line_no, r.alert_time, r.window_events) for r in got} == want
     assert {name for _, _, name in want} == {"brute_force", "user_enumeration", "connection_burst"}
+
+
+def test_continuous_monitoring_ends_with_its_query(spark, data_dir):
+    from tidewatch.plans.streams import stream_monitoring
+    with ThreadPoolExecutor(1) as pool:
+        panels = pool.submit(stream_monitoring, spark, f"{data_dir}/sf0.001", every="1 second")
+        refreshing = []
+        while not refreshing and not panels.done():
+            time.sleep(1)
+            refreshing = [q for q in spark.streams.active if (p := q.lastProgress) and "ForeachBatch" in p.sink.description]
+        assert len(spark.streams.active) == 2
+        refreshing[0].stop()
+        assert panels.result(timeout=60).count() > 0
+    assert not spark.streams.active
