@@ -10,6 +10,7 @@ from tidewatch.operators import features as FE
 from tidewatch.operators import parsing as P
 from tidewatch.sources.tables import LINE_SCHEMA, distinct_lines
 from tidewatch.streaming import jobs as J
+from tidewatch.streaming import state as ST
 
 
 def _deliver(spark, rows, folder, name):
@@ -81,6 +82,20 @@ def test_ssh_running_stream_equals_batch(spark, scratch):
             assert abs(getattr(got[k], c) - getattr(w, c)) < 1e-9, (k, c)
 
 
+def test_number_of_states_does_not_grow_with_the_addresses(spark, scratch):
+    time = dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc)
+    # made-up log lines: 300 addresses within one window
+    rows = [dict(file_path="auth/gw/auth.log", line_no=i, file_mtime=time,
+                 value=f"Apr  9 10:00:{i % 60:02d} gw sshd[1]: Invalid user u{i % 7} from 10.0.{i % 300 // 100}.{i % 100} port {i}")
+            for i in range(900)]
+    _deliver(spark, rows, f"{scratch}/inbox", "d1")
+    query = J.drain(J.ssh_running_stream(J.line_stream(spark, f"{scratch}/inbox")), f"{scratch}/sink", f"{scratch}/ckpt")
+    states = [s.numRowsTotal for p in query.recentProgress for s in p.stateOperators if s.operatorName != "dedupe"]
+    assert 0 < max(states) <= ST.SSH_SHARES
+    got = spark.read.parquet(f"{scratch}/sink")
+    assert got.count() == 900 and got.groupBy("source_ip").agg(F.max("window_events").alias("n")).where("n = 3").count() == 300
+
+
 def test_watermark_bounds_state_and_drops_late_requests(spark, scratch):
     def line(i, t, host):
         # made-up access-log line
