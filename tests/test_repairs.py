@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tidewatch.plans import repairs, reports
 from tidewatch.sources import sinks
+from tidewatch.sources import tables as TB
 
 
 def files(folder):
@@ -68,3 +69,11 @@ def test_a_folder_used_again_reports_its_new_partitions_only(spark, data_dir, st
         lines.where(F.lit(name == "auth_log_lines")).write.parquet(f"{part}/{name}.parquet")
     found = {(r.event_category, r.model_type, r.day): r.records for r in reports.write_daily_partitions(spark, part, folder).collect()}
     assert found == {key: n for key, n in counts.items() if key[:2] == ("raw_log", "ssh")}
+
+
+def test_lines_are_dealt_evenly_to_bounded_tasks(spark):
+    lines = spark.range(3000).select(F.lit("a.log").alias("file_path"), F.col("id").alias("line_no"), F.lit("x").alias("value"),
+                                     F.lit("2026-04-09").cast("timestamp").alias("file_mtime"))
+    dealt = TB.distinct_lines(TB.even_lines(lines.union(lines), most=100, least=10))
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert dealt.count() == 3000 and max(sizes) < 200
