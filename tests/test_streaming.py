@@ -96,6 +96,20 @@ def test_number_of_states_does_not_grow_with_the_addresses(spark, scratch):
     assert got.count() == 900 and got.groupBy("source_ip").agg(F.max("window_events").alias("n")).where("n = 3").count() == 300
 
 
+def test_hosts_of_an_hour_share_states(spark, scratch):
+    time = dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc)
+    # made-up access-log lines: 200 hosts within one hour, each with three requests for two pages
+    rows = [dict(file_path="web/s/www0/access.log", line_no=i, file_mtime=time,
+                 value=f'10.0.{i % 200 // 100}.{i % 100} - - [09/Apr/2026:10:00:{i % 60:02d} +0000] "GET /p{i // 400} HTTP/1.1" 200 10')
+            for i in range(600)]
+    _deliver(spark, rows, f"{scratch}/inbox", "d1")
+    query = J.drain(J.web_running_stream(J.line_stream(spark, f"{scratch}/inbox")), f"{scratch}/sink", f"{scratch}/ckpt")
+    states = [s.numRowsTotal for p in query.recentProgress for s in p.stateOperators if s.operatorName != "dedupe"]
+    assert 0 < max(states) <= ST.WEB_SHARES
+    last = spark.read.parquet(f"{scratch}/sink").where("window_events = 3").collect()
+    assert len(last) == 200 and {(r.total_bytes, r.unique_urls) for r in last} == {(30, 2)}
+
+
 def test_watermark_bounds_state_and_drops_late_requests(spark, scratch):
     def line(i, t, host):
         # made-up access-log line
