@@ -1,6 +1,7 @@
 """Figures, later days and sampled rows of the detectors."""
 
 import datetime as dt
+import os
 import random
 import shutil
 
@@ -52,7 +53,9 @@ def test_figures_agree_with_the_comparison_of_detectors(spark, data_dir):
 
 def test_one_later_day_changes_no_other(spark, data_dir, tmp_path):
     root, other = f"{data_dir}/sf0.001", str(tmp_path / "tables")
-    shutil.copytree(root, other, copy_function=shutil.copyfile)
+    os.mkdir(other)     # not a copy of the folder itself, which may be read-only
+    for name in os.listdir(root):
+        shutil.copyfile(f"{root}/{name}", f"{other}/{name}")
     gone = "access-20260416"
     lines = spark.read.parquet(f"{root}/web_access_lines.parquet")
     lines.where(~F.col("file_path").contains(gone)).write.parquet(f"{tmp_path}/fewer")
