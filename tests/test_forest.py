@@ -92,3 +92,18 @@ def test_exact_quantile_with_narrowing_brackets(spark, monkeypatch):
     got = sorted(r.k for r in smallest_k(spark.createDataFrame([(str(i), float(i % 5)) for i in range(40)],
                                                                 "k string, v double"), "v", ["k"], 11).collect())
     assert got == sorted([str(i) for i in range(40) if i % 5 == 0] + ["1", "11", "16"])
+
+
+def test_scores_equal_a_plain_walk_of_the_trees(spark):
+    model = fit_isolation_forest(_points(spark, 400), ["a", "b", "c"], ["id"], n_trees=10, contamination=0.1, seed=3)
+    trees = [{r.node_id: r for r in rows.itertuples()} for _, rows in model.nodes.groupby("tree_id")]
+    x = np.random.default_rng(4).normal(size=(50, 3))
+    x[0, 0], x[1] = np.inf, [trees[0][0].threshold] * 3    # a value on a threshold goes left
+
+    def steps(tree, row):
+        node = tree[0]
+        while node.feature >= 0:
+            node = tree[node.left if row[node.feature] <= node.threshold else node.right]
+        return node.depth + average_path_length(node.size)
+    want = [2 ** (-sum(steps(t, row) for t in trees) / len(trees) / average_path_length(model.psi)) for row in x]
+    assert np.allclose(model.raw_scores(x), want, rtol=1e-12, atol=0)

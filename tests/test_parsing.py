@@ -157,3 +157,23 @@ def test_raw_normalisers_keep_every_line(spark):
     assert rs[9].ts is None and rs[9].event_type == "connection_closed"
     assert rs[10].source_ip == "2001:db8::1" and rs[10].status_label == "failed"
     assert rs[11].status_label == "other" and rs[11].event_type == "other_ssh_event"
+
+
+def _uses(df, pattern):
+    """How often the optimised plan of a table runs a regular expression."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count(pattern)
+
+
+def test_access_lines_are_matched_once(spark):
+    lines = spark.createDataFrame([("f", 1, "x", None)], "file_path string, line_no long, value string, file_mtime timestamp")
+    assert _uses(P.web_events(lines), P.WEB_LINE) == 1
+
+
+def test_access_lines_with_odd_spaces(spark):
+    # made-up access-log lines
+    values = ['h - - [05/Apr/2026:20:02:00 -0400] "GET /a HTTP/1.1" 200 12\tx y', 'h - - [05/Apr/2026:20:02:00  -0400] "GET /a HTTP/1.1" 200 12',
+              'h - - [05/Apr/2026:20:02:00 -0400 x] "GET /a HTTP/1.1" 200 5', 'h - - [05/Apr/2026:20:02:00 -0400] "GET /a b HTTP/1.1" 200 5',
+              ' h - - [05/Apr/2026:20:02:00 -0400] ""GET "/a" HTTP/1.1" 404 -\r']
+    lines = spark.createDataFrame([("f", i, v, None) for i, v in enumerate(values)], "file_path string, line_no long, value string, file_mtime timestamp")
+    got = {r.line_no: (r.host, r.method, r.url, r.status, r.bytes) for r in P.web_events(lines).collect()}
+    assert got == {0: ("h", "GET", "/a", 200, 12), 4: ("h", '"GET', '"/a"', 404, 0)}

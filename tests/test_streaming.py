@@ -187,3 +187,12 @@ def test_continuous_monitoring_ends_with_its_query(spark, data_dir):
         refreshing[0].stop()
         assert panels.result(timeout=60).count() > 0
     assert not spark.streams.active
+
+
+def test_remembered_lines_are_kept_on_disk(spark, scratch):
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    _deliver(spark, made_up_web_rows(10), f"{scratch}/inbox", "d1")
+    query = J.drain(J.log_lines(J.line_stream(spark, f"{scratch}/inbox")), f"{scratch}/sink", f"{scratch}/ckpt")
+    states = [s for p in query.recentProgress for s in p.stateOperators]
+    assert states and all(any(name.startswith("rocksdb") for name in s.customMetrics) for s in states)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
