@@ -169,6 +169,13 @@ def test_access_lines_are_matched_once(spark):
     assert _uses(P.web_events(lines), P.WEB_LINE) == 1
 
 
+def test_each_auth_message_test_runs_once_and_reads_its_fields_once(spark):
+    lines = spark.createDataFrame([("f", 1, "x", None)], "file_path string, line_no long, value string, file_mtime timestamp")
+    events = P.ssh_auth_events(lines)
+    assert _uses(events, P.AUTH_HEADER) == 2
+    assert _uses(events, P.AUTH_CLOSED) == 2
+
+
 def test_access_lines_with_odd_spaces(spark):
     # made-up access-log lines
     values = ['h - - [05/Apr/2026:20:02:00 -0400] "GET /a HTTP/1.1" 200 12\tx y', 'h - - [05/Apr/2026:20:02:00  -0400] "GET /a HTTP/1.1" 200 12',
