@@ -24,16 +24,14 @@ def not_held_out(key: str, folds: int, fold: int):
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds, F.lit(fold)) != fold
 
 
-def per_class_sample(documents: DataFrame, label: str, key: str, most: int, text: str = "text",
-                     labels: DataFrame | None = None) -> list[tuple]:
-    """(text, label) of at most ``most`` documents of each label, drawn by a hash of key and text.
+def drawn_texts(documents: DataFrame, label: str, key: str, most: int, text: str = "text",
+                labels: DataFrame | None = None) -> DataFrame:
+    """(draw, text, label) of SPARE times ``most`` documents of each label at most, drawn by a hash of key and text.
 
     Labels are a column of ``documents``, or come from ``labels`` by key. Null
     keys, labels and texts and texts over LONGEST_SAMPLE_TEXT characters are
-    not drawn. Of equal texts with one label only one can be drawn, and of near
-    copies only one is kept; SPARE times as many texts are drawn to replace
-    them. Only keys and hashes are shuffled; the texts are then looked up with
-    the drawn hashes.
+    not drawn. Of equal texts with one label only one can be drawn. Only keys and
+    hashes are shuffled; the texts are then looked up with the drawn hashes.
     """
     usable = documents.where(F.col(key).isNotNull() & F.col(text).isNotNull() & (F.length(text) <= LONGEST_SAMPLE_TEXT))
     draw = F.xxhash64(key, text).alias("draw")
@@ -44,8 +42,18 @@ def per_class_sample(documents: DataFrame, label: str, key: str, most: int, text
     for part in (F.pmod("draw", F.lit(PARTS)), F.lit(0)):
         place = F.row_number().over(Window.partitionBy("label", part).orderBy("draw"))
         chosen = chosen.withColumn("place", place).where(F.col("place") <= SPARE * most).select("label", "draw")
-    rows = usable.select(draw, F.col(text).alias("text")).join(F.broadcast(chosen), "draw").collect()
-    return without_copies([(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (str(r["label"]), r["draw"]))], most)
+    return usable.select(draw, F.col(text).alias("text")).join(F.broadcast(chosen), "draw").select("draw", "text", "label")
+
+
+def sampled(drawn: list[tuple], most: int) -> list[tuple]:
+    """(text, label) of at most ``most`` drawn texts of each label, in the order of their draws, without near copies."""
+    return without_copies([(text, label) for _, text, label in sorted(drawn, key=lambda r: (str(r[2]), r[0]))], most)
+
+
+def per_class_sample(documents: DataFrame, label: str, key: str, most: int, text: str = "text",
+                     labels: DataFrame | None = None) -> list[tuple]:
+    """(text, label) of at most ``most`` documents of each label (see ``drawn_texts``), of near copies only one."""
+    return sampled(drawn_texts(documents, label, key, most, text, labels).collect(), most)
 
 
 def sketch(text: str) -> list[int]:

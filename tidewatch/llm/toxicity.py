@@ -7,7 +7,9 @@ each word's probability of being toxic, and their aggregates the document's.
 
 from __future__ import annotations
 
+import pickle
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.arrow import Words, add_columns, hash_strings
-from tidewatch.llm.samples import not_held_out, per_class_sample
+from tidewatch.llm.samples import drawn_texts, not_held_out, sampled
 
 # Texts are laid out in rows of so many words, which keeps all chains of a batch in one array.
 # Training takes rows as excerpts; tagging carries the messages of a text from row to row.
@@ -283,12 +285,21 @@ def fit(texts: list[str], toxic: list[bool], share: float = 0.1, passes: int = 1
 
 
 def train(documents: DataFrame, labels: DataFrame, most: int = SAMPLE) -> ToxicityModel:
-    """Fit on at most ``most`` toxic and as many clean documents outside the held-out fold."""
+    """Fit on at most ``most`` toxic and as many clean documents outside the held-out fold.
+
+    One task fits the model on this sample of bounded size, so that its texts and features take no memory of the driver.
+    """
     known = labels.where(not_held_out("doc_id", FOLDS, HELD_OUT) & F.col("toxic").isNotNull()) \
         .groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    rows = per_class_sample(documents, "toxic", "doc_id", most, labels=known)
-    share = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    return fit([t for t, _ in rows], [y for _, y in rows], min(max(share, 0.01), 0.99))
+    share = min(max(known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0, 0.01), 0.99)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sampled([row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)], most)
+        model = fit([t for t, _ in rows], [y for _, y in rows], share)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(vars(model))], pa.binary())], names=["model"])
+
+    fitted = drawn_texts(documents, "toxic", "doc_id", most, labels=known).repartition(1).mapInArrow(run, "model binary").collect()
+    return ToxicityModel(**pickle.loads(fitted[0]["model"])) if fitted else fit([], [], share)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text",
