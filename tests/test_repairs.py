@@ -77,3 +77,19 @@ def test_lines_are_dealt_evenly_to_bounded_tasks(spark):
     dealt = TB.distinct_lines(TB.even_lines(lines.union(lines), most=100, least=10))
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert dealt.count() == 3000 and max(sizes) < 200
+
+
+def test_a_repair_sorts_a_bounded_number_of_records_in_a_task(spark, tmp_path, monkeypatch):
+    table, staged = f"{tmp_path}/table", f"{tmp_path}/staged"
+    records = spark.range(1000).selectExpr(
+        "'made-up.log' as file_path", "id as line_no", "'web' as model", "date_add(date'2026-04-01', int(id % 3)) as day",
+        "200 as status", "string(null) as event_type", "string(null) as status_label")
+    sinks.write_partitioned(records.coalesce(1), table, ["model", "day"])
+    deal = TB.even_lines
+    monkeypatch.setattr(TB, "even_lines", lambda lines: deal(lines, most=100, least=10))
+    repairs.repair_table(spark, table, "prediction", staged)
+    for folder in (f"{staged}/days", table):
+        stored = spark.read.parquet(folder)
+        assert stored.where("status_label = 'success'").count() == stored.count() == 1000
+        by_task = stored.groupBy(F.regexp_extract(F.input_file_name(), r"/part-(\d+)-", 1)).count().collect()
+        assert len(by_task) > 5 and max(r["count"] for r in by_task) < 300

@@ -9,6 +9,7 @@ from tidewatch.functions import labels as L
 from tidewatch.plans.reports import repair_ssh_status, repair_web_status, unlabelled, write_daily_tables
 from tidewatch.session import run_folder
 from tidewatch.sources import sinks
+from tidewatch.sources import tables as TB
 
 # Stored tables, each with the column that names a record's source.
 TABLES = {"raw_log": ("raw_logs", "model_type"), "prediction": ("predictions", "model")}
@@ -45,14 +46,14 @@ def repair_table(spark: SparkSession, table: str, category: str, staged: str) ->
     days = changes.select(F.col("model_type").alias("_source"), F.col("day").alias("_day")).distinct()
     whole = fixed.drop("_before").join(F.broadcast(days), (F.col(source) == F.col("_source")) & F.col("day").eqNullSafe(F.col("_day")), "left_semi")
     if not days.isEmpty():
-        sinks.write_partitioned(whole, f"{staged}/days", [source, "day"])
+        sinks.write_partitioned(TB.even_lines(whole), f"{staged}/days", [source, "day"])
         replace_days(spark, f"{staged}/days", table, source)
     return changes
 
 
 def replace_days(spark: SparkSession, staged: str, table: str, source: str) -> None:
     """Put staged day partitions in the place of a table's; doing so twice changes nothing more."""
-    sinks.write_partitioned(spark.read.parquet(staged), table, [source, "day"])
+    sinks.write_partitioned(TB.even_lines(spark.read.parquet(staged)), table, [source, "day"])
 
 
 def repair_stored_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
